@@ -135,14 +135,15 @@ def max_memory_band(configurations: DataFrame, instances: DataFrame) -> DataFram
         stack = F.when((F.col("os_arch") == os_a) & (F.col("sql_arch") == sql_a),
                        F.lit(mb).cast("decimal(4,2)")).otherwise(stack)
     s = pivot_settings(configurations, ["max server memory (MB)"])
-    total_mb = F.floor(F.col("total_physical_memory_kb") / 1024)
+    total_mb = F.expr("total_physical_memory_kb div 1024")
     df = (instances.select(*K, "total_physical_memory_kb", "max_workers_count")
           .join(v.select(*K, stack.alias("stack_mb")), K)
           .join(s, K))
-    rec = F.floor((total_mb.cast("decimal(20,2)") - F.col("max_workers_count") * F.col("stack_mb"))
-                  * F.lit("0.75").cast("decimal(3,2)")).cast("long")
+    # Truncation toward zero, as an integer cast of the decimal does.
+    rec = ((total_mb.cast("decimal(20,2)") - F.col("max_workers_count") * F.col("stack_mb"))
+           * F.lit("0.75").cast("decimal(3,2)")).cast("long")
     df = df.withColumn("recommended_mb", rec)
-    low = F.floor(F.col("recommended_mb") * F.lit("0.8").cast("decimal(2,1)")).cast("long")
+    low = (F.col("recommended_mb") * F.lit("0.8").cast("decimal(2,1)")).cast("long")
     return df.select(*K, F.col("max_server_memory_mb_value").alias("current_mb"),
                      low.alias("low_mb"), "recommended_mb")
 

@@ -1,9 +1,11 @@
-"""Plan-cache mining: one pass over the plan XML feeds eighteen checks.
-
-Flags are computed inside each scan task (no shuffle of plan text).  Copies
-of a plan row are then folded on `(K, plan_handle)` using only the small
-flag columns, and counts per snapshot are a partial aggregate, so a hot
-instance owning much of the cache never lands in one task.
+"""Plan-cache mining: one parse of each plan's XML feeds eighteen checks.
+
+Flags are computed in the tasks that scan the plan cache; plan text is
+moved only when the scan has fewer tasks than the cluster has cores (small
+exports stored as one file), and then only the eligible plans are spread.
+Copies of a plan row are folded on `(K, plan_handle)` using the small flag
+columns, and counts per snapshot are a partial aggregate, so a hot instance
+owning much of the cache never lands in one task.
 """
 
 from __future__ import annotations
@@ -12,47 +14,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K
-from fleetcheck.functions.showplan import (ELIGIBLE_CACHE_TYPES, ELIGIBLE_OBJECT_TYPES, PACKS,
-                                           PLAN_PATTERNS, pack_expression, well_formed_plan)
+from fleetcheck.functions.showplan import (ELIGIBLE_CACHE_TYPES, ELIGIBLE_OBJECT_TYPES,
+                                           FLAG_ORDER, PLAN_PATTERNS, plan_flags_udf, xpath_flags)
 
 PLAN_CHECKS = list(PLAN_PATTERNS)
 
 
-def plan_flags_per_row(cached_plans: DataFrame) -> DataFrame:
-    """Per exported plan row: the eighteen flags of an eligible plan, else none.
+def eligible_plans(cached_plans: DataFrame) -> DataFrame:
+    """Plans the audit reads: compiled plans of ad hoc, prepared and procedure batches."""
+    return (cached_plans
+            .filter(F.col("query_plan").isNotNull()
+                    & F.col("cacheobjtype").isin(ELIGIBLE_CACHE_TYPES)
+                    & F.col("objtype").isin(ELIGIBLE_OBJECT_TYPES))
+            .select(*K, "plan_handle", "query_plan"))
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer tasks.
+
+    Parsing dominates this job; a single-file export would otherwise be
+    parsed by one task.  Large exports already scan in many tasks and are
+    left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def plan_flags_per_row(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
+    """Per eligible plan row touching a user object: the eighteen flags.
 
-    Ineligible rows are filtered before any XML work; the well-formedness
-    guard is computed once and gates every XPath pack.
+    `engine="xpath"` evaluates the same patterns with Spark's XPath functions.
     """
-    eligible = (cached_plans
-                .filter(F.col("query_plan").isNotNull()
-                        & F.col("cacheobjtype").isin(ELIGIBLE_CACHE_TYPES)
-                        & F.col("objtype").isin(ELIGIBLE_OBJECT_TYPES))
-                .select(*K, "plan_handle", "query_plan"))
-    guarded = eligible.select(*K, "plan_handle", "query_plan",
-                              well_formed_plan(F.col("query_plan")).alias("_ok"))
-    packs = guarded.select(*K, "plan_handle", *[
-        F.when(F.col("_ok"), pack_expression(names)).alias(f"_p{i}")
-        for i, names in enumerate(PACKS)])
-    flags = []
-    for i, names in enumerate(PACKS):
-        for j, name in enumerate(names):
-            flags.append((F.substring(F.col(f"_p{i}"), j + 1, 1) == "1").alias(name))
-    return (packs.select(*K, "plan_handle", *flags)
-            .filter(F.col("user_object"))
-            .drop("user_object"))
-
-
-def plan_features(cached_plans: DataFrame) -> DataFrame:
+    plans = eligible_plans(cached_plans)
+    if engine == "xpath":
+        flagged = plans.select(*K, "plan_handle", *xpath_flags(F.col("query_plan")))
+    else:
+        packed = _spread(plans).select(*K, "plan_handle",
+                                       plan_flags_udf(F.col("query_plan")).alias("_f"))
+        flagged = packed.select(*K, "plan_handle", *[
+            (F.substring("_f", i + 1, 1) == "1").alias(name) for i, name in enumerate(FLAG_ORDER)])
+    return flagged.filter(F.col("user_object")).drop("user_object")
+
+
+def plan_features(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
     """One row per snapshot and plan with the eighteen flags, plans with none dropped."""
-    per_plan = (plan_flags_per_row(cached_plans).groupBy(*K, "plan_handle")
+    per_plan = (plan_flags_per_row(cached_plans, engine).groupBy(*K, "plan_handle")
                 .agg(*[F.max(c).alias(c) for c in PLAN_CHECKS]))
     return per_plan.filter(F.greatest(*[F.col(c) for c in PLAN_CHECKS]))
 
 
-def plan_counts(cached_plans: DataFrame) -> DataFrame:
+def plan_counts(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
     """Per snapshot with at least one flagged plan: plans per check."""
-    return (plan_features(cached_plans).groupBy(*K)
+    return (plan_features(cached_plans, engine).groupBy(*K)
             .agg(*[F.count_if(F.col(c)).alias(c) for c in PLAN_CHECKS]))
 
 
