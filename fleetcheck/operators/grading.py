@@ -65,16 +65,20 @@ class Rule:
     sources: tuple[str, ...]
     violations: Callable
     grade: Callable[[Column, Column], Grade]
+    # Per-violation-row measure and how it is folded per snapshot ("sum" or "max").
     measure: Callable[[], Column] | None = None
+    measure_fold: str = "sum"
     stats: Callable | None = None
     tags: frozenset = field(default_factory=frozenset)
 
 
-def violation_stats(rule: Rule, violations: DataFrame) -> DataFrame:
-    """(K, check_key, n, m) for snapshots with violations (partial aggregate)."""
-    m = rule.measure() if rule.measure else F.lit(None).cast("bigint")
-    return (violations.groupBy(*K).agg(F.count("*").alias("n"), m.cast("bigint").alias("m"))
-            .select(*K, F.lit(rule.key).alias("check_key"), "n", "m"))
+def violation_rows(rule: Rule, violations: DataFrame) -> DataFrame:
+    """(K, check_key, row, mv): each violation as one JSON object plus its measure."""
+    cols = [c for c in violations.columns if c not in K]
+    mv = rule.measure() if rule.measure else F.lit(None)
+    return violations.select(*K, F.lit(rule.key).alias("check_key"),
+                             F.to_json(F.struct(*cols)).alias("row"),
+                             mv.cast("bigint").alias("mv"))
 
 
 def evidence_rows(rule_key: str, violations: DataFrame) -> DataFrame:
@@ -84,6 +88,21 @@ def evidence_rows(rule_key: str, violations: DataFrame) -> DataFrame:
                              F.to_json(F.struct(*cols)).alias("row"))
 
 
+def fold_stats(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """(K, check_key, n, m) from violation rows: a partial aggregate per snapshot and check."""
+    max_keys = [r.key for r in rules if r.measure_fold == "max"]
+    agg = rows.groupBy(*K, "check_key").agg(F.count("*").alias("n"), F.sum("mv").alias("_s"),
+                                            F.max("mv").alias("_x"))
+    m = F.when(F.col("check_key").isin(max_keys), F.col("_x")).otherwise(F.col("_s")) \
+        if max_keys else F.col("_s")
+    return agg.select(*K, "check_key", "n", m.cast("bigint").alias("m"))
+
+
+def violation_stats(rule: Rule, violations: DataFrame) -> DataFrame:
+    """(K, check_key, n, m) of one rule's violations."""
+    return fold_stats(violation_rows(rule, violations), [rule])
+
+
 def nest_evidence(rows: DataFrame, limit: int) -> DataFrame:
     """One ordered JSON array per (K, check_key) of the first `limit` rows."""
     top = salted_top_rows(rows, K + ["check_key"], [F.col("row")], limit)

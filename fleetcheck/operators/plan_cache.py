@@ -41,9 +41,11 @@ def _spread(df: DataFrame) -> DataFrame:
 
 
 def plan_flags_per_row(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
-    """Per eligible plan row touching a user object: the eighteen flags.
+    """Per eligible plan row: `user_object` and the eighteen flags.
 
     `engine="xpath"` evaluates the same patterns with Spark's XPath functions.
+    Nothing filters on the flags here: a filter would be pushed below the
+    projection and evaluate the parser a second time.
     """
     plans = eligible_plans(cached_plans)
     if engine == "xpath":
@@ -53,14 +55,15 @@ def plan_flags_per_row(cached_plans: DataFrame, engine: str = "python") -> DataF
                                        plan_flags_udf(F.col("query_plan")).alias("_f"))
         flagged = packed.select(*K, "plan_handle", *[
             (F.substring("_f", i + 1, 1) == "1").alias(name) for i, name in enumerate(FLAG_ORDER)])
-    return flagged.filter(F.col("user_object")).drop("user_object")
+    return flagged
 
 
 def plan_features(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
     """One row per snapshot and plan with the eighteen flags, plans with none dropped."""
     per_plan = (plan_flags_per_row(cached_plans, engine).groupBy(*K, "plan_handle")
-                .agg(*[F.max(c).alias(c) for c in PLAN_CHECKS]))
-    return per_plan.filter(F.greatest(*[F.col(c) for c in PLAN_CHECKS]))
+                .agg(*[F.max(c).alias(c) for c in ["user_object"] + PLAN_CHECKS]))
+    return (per_plan.filter(F.col("user_object") & F.greatest(*[F.col(c) for c in PLAN_CHECKS]))
+            .drop("user_object"))
 
 
 def plan_counts(cached_plans: DataFrame, engine: str = "python") -> DataFrame:

@@ -22,14 +22,23 @@ AUDITED_SETTINGS = [
     "max server memory (MB)",
 ]
 
+# Every setting any check reads.  The pivot always covers all of them, so
+# every check sees one and the same pivot (which an audit run caches once).
+ALL_SETTINGS = AUDITED_SETTINGS + ["default trace enabled"]
 
-def pivot_settings(configurations: DataFrame, names: Sequence[str]) -> DataFrame:
+
+def pivot_settings(configurations: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """One row per snapshot with `<setting>_value` and `<setting>_in_use` columns.
 
     Names match after trimming blanks, case ignored.  The largest value wins
     when a setting appears twice, so copied export rows need no extra pass:
-    the conditional maximum is a map-side partial aggregate.
+    the conditional maximum is a map-side partial aggregate.  All known
+    settings are pivoted whatever `names` asks for; `names` must be among them.
     """
+    unknown = {n.lower() for n in names} - {n.lower() for n in ALL_SETTINGS}
+    if unknown:
+        raise KeyError(f"settings not pivoted: {sorted(unknown)}")
+    names = ALL_SETTINGS
     key = setting_key("name")
     aggs = []
     for n in names:
@@ -46,9 +55,10 @@ def config_pivot(configurations: DataFrame) -> DataFrame:
     Snapshots whose export lacks every audited setting still get a row of
     NULLs, so a missing setting is visible as NULL rather than a missing row.
     """
+    cols = [f"{snake(n)}_{kind}" for n in AUDITED_SETTINGS for kind in ("value", "in_use")]
     present = configurations.select(*K).distinct()
-    pivot = pivot_settings(configurations, AUDITED_SETTINGS)
-    return present.join(pivot, K, "left")
+    pivot = pivot_settings(configurations)
+    return present.join(pivot, K, "left").select(*K, *cols)
 
 
 def settings_for(configurations: DataFrame, names: Sequence[str], snapshots: DataFrame) -> DataFrame:

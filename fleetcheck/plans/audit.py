@@ -18,10 +18,11 @@ from fleetcheck.functions.columns import K
 from fleetcheck.functions.showplan import PLAN_PATTERNS
 from fleetcheck.operators import (database_checks as dc, instance_checks as ic,
                                   object_checks as oc, plan_cache as pc, support_checks as sc,
-                                  tempdb_checks as tc)
-from fleetcheck.operators.grading import (Grade, Rule, banded_effort, check_errors, evidence_rows,
-                                          flat, grade_findings, nest_evidence, plan_bands,
-                                          violation_stats)
+                                  tempdb_checks as tc, versions)
+from fleetcheck.operators.settings import pivot_settings
+from fleetcheck.operators.grading import (Grade, Rule, banded_effort, check_errors, flat,
+                                          fold_stats, grade_findings, nest_evidence, plan_bands,
+                                          violation_rows)
 
 
 def _maxdop_grade(n, m):
@@ -88,11 +89,22 @@ def _plan_violations(check: str):
 
 
 def shared_plan_counts(t) -> DataFrame:
-    """Per-snapshot plan counts, built once per telemetry handle."""
-    key = ("derived", "plan_counts")
-    if key not in t._frames:
-        t._frames[key] = pc.plan_counts(t.cached_plans)
-    return t._frames[key]
+    """Per-snapshot plan counts (one row per snapshot), parsed once per run."""
+    return t.shared("plan_counts", lambda: pc.plan_counts(t.cached_plans))
+
+
+def share_common_frames(t) -> None:
+    """Cache the small per-snapshot frames most checks start from.
+
+    Each holds one row per snapshot, so the cache grows with the number of
+    snapshots, not with catalog or plan volume.  Spark substitutes a cached
+    frame wherever a check rebuilds the same plan, so checks need no
+    knowledge of it.
+    """
+    t.shared("instances", lambda: t.instances)
+    t.shared("versions", lambda: versions.version_facts(t.instances))
+    t.shared("settings", lambda: pivot_settings(t.configurations))
+    shared_plan_counts(t)
 
 
 def _r(key, cid, title, team, sources, fn, grade, **kw):
@@ -120,7 +132,8 @@ RULES: list[Rule] = [
     _r("max_memory_out_of_range", 7, "Max server memory outside the recommended band", "P",
        ("configurations", "instances"),
        lambda t, c: ic.max_memory_out_of_range(t.configurations, t.instances), _memory_grade,
-       measure=lambda: F.max(F.when(F.col("current_mb") < F.col("low_mb"), 1).otherwise(2))),
+       measure=lambda: F.when(F.col("current_mb") < F.col("low_mb"), 1).otherwise(2),
+       measure_fold="max"),
     _r("numa_imbalance", 8, "Load is uneven across NUMA nodes", "P", ("instances",),
        lambda t, c: ic.numa_imbalance(t.instances), flat(3, 3, 3, 1)),
     _r("agent_not_running", 9, "Job agent service is not running", "P", ("instances",),
@@ -177,7 +190,7 @@ RULES: list[Rule] = [
        stats=_fragmentation_stats),
     _r("tempdb_file_count", 27, "Temp database data file count", "P", ("db_files", "instances"),
        lambda t, c: tc.tempdb_file_count(t.db_files, t.instances), _file_count_grade,
-       measure=lambda: F.count("risk_label")),
+       measure=lambda: F.when(F.col("risk_label").isNotNull(), 1).otherwise(0)),
     _r("tempdb_unequal_files", 28, "Temp database data files differ in size", "P", ("db_files",),
        lambda t, c: tc.tempdb_unequal_files(t.db_files), flat(3, 2, 2, 1)),
     _r("tempdb_on_system_drive", 29, "Temp database files on the C drive", "P", ("db_files",),
@@ -194,7 +207,7 @@ RULES: list[Rule] = [
 ] + [
     _r(check, 33 + i, f"Cached plans: {check[len('plans_'):].replace('_', ' ')}", "D",
        ("cached_plans",), _plan_violations(check), plan_bands,
-       measure=lambda: F.sum("plan_count"))
+       measure=lambda: F.col("plan_count"))
     for i, check in enumerate(PLAN_PATTERNS)
 ] + [
     _r("build_outdated", 51, "A newer build of this major version exists", "PD",
@@ -235,28 +248,36 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def all_violation_rows(t, cfg: AuditConfig, rules: Sequence[Rule]) -> DataFrame:
+    """Every selected rule's violations as (K, check_key, row, mv), in one frame."""
+    frames = []
+    for r in rules:
+        if r.key == "fragmented_indexes" and not cfg.fragmentation_enabled:
+            continue
+        frames.append(violation_rows(r, r.violations(t, cfg)))
+    return _union(frames)
+
+
 def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = None) -> DataFrame:
     """Findings of the selected checks for every snapshot in `instances`.
 
-    A check whose source could not be read for a snapshot (an unresolved
+    All rules' violation rows form one frame, from which the per-snapshot
+    counts (a partial aggregate) and the evidence documents are folded.  A
+    check whose source could not be read for a snapshot (an unresolved
     collection error) has no finding there, so it leaves the score rather
     than passing silently.
     """
     cfg = cfg or AuditConfig()
     rules = select_rules(keys)
-    stats, evidence = [], []
-    for r in rules:
-        v = None if (r.key == "fragmented_indexes" and not cfg.fragmentation_enabled) \
-            else r.violations(t, cfg)
-        override = r.stats(t, cfg) if r.stats else None
-        if override is not None:
-            stats.append(override.select(*K, F.lit(r.key).alias("check_key"), "n", "m"))
-        elif v is not None:
-            stats.append(violation_stats(r, v))
-        if v is not None:
-            evidence.append(evidence_rows(r.key, v))
+    share_common_frames(t)
+    rows = all_violation_rows(t, cfg, rules)
+    overrides = {r.key: r.stats(t, cfg) for r in rules if r.stats}
+    overrides = {k: v for k, v in overrides.items() if v is not None}
+    counted = [r for r in rules if r.key not in overrides]
+    stats = [fold_stats(rows.filter(F.col("check_key").isin([r.key for r in counted])), counted)]
+    stats += [v.select(*K, F.lit(k).alias("check_key"), "n", "m") for k, v in overrides.items()]
     snapshots = t.instances.select(*K)
     findings = grade_findings(snapshots, rules, _union(stats),
-                              nest_evidence(_union(evidence), cfg.evidence_rows))
+                              nest_evidence(rows.drop("mv"), cfg.evidence_rows))
     blocked = check_errors(t.instances, rules).select(*K, "check_key").distinct()
     return findings.join(blocked, K + ["check_key"], "left_anti")

@@ -1,12 +1,17 @@
 """Typed scans of exported telemetry (the snapshot loader).
 
 `load_tables` reads each export with its declared schema and removes exact
-copies of exported rows.  Copies are recognised by the table's row key
-(`schemas.ROW_KEYS`), which the exporter guarantees to identify a row, so
-removing them shuffles only on that key.  The plan cache is the exception:
-its rows carry the plan XML, and shuffling that text just to drop half a
-percent of copies would dominate the job, so plan operators remove copies
-themselves after projecting the small columns they need.
+copies of exported rows where the exporter can produce them.  Copies are
+recognised by the table's row key (`schemas.ROW_KEYS`), which the exporter
+guarantees to identify a row, so removing them shuffles only on that key.
+
+Catalog exports (databases, files, columns, partitions, keys, statistics)
+never repeat a row, so they are read as they are and cost no shuffle.  The
+plan cache does repeat rows, but they carry the plan XML, and shuffling that
+text just to drop half a percent of copies would dominate the job; plan
+operators remove copies after projecting the small columns they need.
+Configuration rows are only ever folded with `max`, which copies do not
+change.
 """
 
 from __future__ import annotations
@@ -14,12 +19,16 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcheck.sources import schemas
 
-# Tables whose copies are removed by the operators that read them.
-DEDUPED_BY_OPERATORS = {"cached_plans"}
+# Tables read as they are: copies are impossible (catalogs) or are removed
+# or made harmless by the operators that read them (plans, settings).
+NO_COPIES = {"database_catalog", "db_files", "table_columns", "index_partitions",
+             "foreign_keys", "object_stats", "release_pages"}
+DEDUPED_BY_OPERATORS = {"cached_plans", "configurations"}
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -71,9 +80,24 @@ class Telemetry:
         key = ("clean", name)
         if key not in self._frames:
             raw = self.raw(name)
-            self._frames[key] = raw if name in DEDUPED_BY_OPERATORS else drop_copies(raw, name)
+            keep = name in DEDUPED_BY_OPERATORS or name in NO_COPIES
+            self._frames[key] = raw if keep else drop_copies(raw, name)
         return self._frames[key]
 
+    def shared(self, key: str, build) -> DataFrame:
+        """A derived frame built once and cached for this run (see `unpersist`)."""
+        k = ("shared", key)
+        if k not in self._frames:
+            self._frames[k] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._frames[k]
+
+    def unpersist(self) -> None:
+        """Drop the cached derived frames of this run."""
+        for k, df in list(self._frames.items()):
+            if k[0] == "shared":
+                df.unpersist()
+                del self._frames[k]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.DDL:
             return self.table(name)
