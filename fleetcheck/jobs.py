@@ -18,7 +18,9 @@ from fleetcheck.operators.grading import (check_errors as _check_errors, evidenc
                                           evidence_xml as _evidence_xml, grade_findings,
                                           nest_evidence as _nest_evidence, violation_stats)
 from fleetcheck.plans.audit import RULES, RULES_BY_KEY, run_checks
-from fleetcheck.sources import release_pages as rp
+from fleetcheck.plans import results
+from fleetcheck.sources import ingest, release_pages as rp
+from fleetcheck.sources.sinks import output_folder
 from fleetcheck.sources.tables import Telemetry, load_tables
 
 
@@ -300,3 +302,20 @@ def remediation_advice(spark, path):
 def report_document(spark, path):
     t = _t(spark, path)
     return report.report_document(run_checks(t), profile.instance_profile(t.instances))
+
+
+# Jobs that write tables.  Their output goes to a fresh folder under the
+# session's shared checkpoint folder (spark.checkpoint.dir).
+def snapshot_ingest_validation(spark, path):
+    """Per-table ingest summary; clean and quarantined rows are written."""
+    return ingest.snapshot_ingest_validation(spark, path, output_folder(spark, "ingest"))
+
+
+def audit_results_write(spark, path):
+    """Writes the score, failed, passed and error tables and summarises them."""
+    return results.audit_results_write(spark, path, output_folder(spark, "audit-results"))
+
+
+def incremental_audit_merge(spark, path):
+    """Audits the snapshots not yet processed into a fresh findings table."""
+    return results.incremental_audit_merge(spark, path, output_folder(spark, "incremental"))

@@ -36,6 +36,8 @@ def _spread(df: DataFrame) -> DataFrame:
     parsed by one task.  Large exports already scan in many tasks and are
     left alone.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 

@@ -37,19 +37,19 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     Parquet and ORC exports are `<path>/<name>.<fmt>` (file or folder); JSON
     and CSV exports may be folders of parts.  A missing table raises.
     """
-    location = _locate(path, name, fmt)
+    location = _locate(spark, path, name, fmt)
     reader = spark.read.schema(schemas.schema(name)).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(location)
 
 
-def _locate(path: str, name: str, fmt: str) -> str:
-    candidates = [os.path.join(path, f"{name}.{fmt}"), os.path.join(path, name)]
-    if "://" in path:
-        return candidates[0]
-    for c in candidates:
-        if os.path.exists(c):
+def _locate(spark: SparkSession, path: str, name: str, fmt: str) -> str:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for c in (os.path.join(path, f"{name}.{fmt}"), os.path.join(path, name)):
+        p = jvm.org.apache.hadoop.fs.Path(c)
+        if p.getFileSystem(conf).exists(p):
             return c
     raise FileNotFoundError(f"required table {name!r} not found under {path}")
 
