@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K, is_true
+from fleetcheck.functions.reuse import per_input
 
 MODEL_DATABASE_ID = 3
 TEMP_DATABASE_ID = 2
 
 
+@per_input
 def audited_databases(database_catalog: DataFrame) -> DataFrame:
     """Catalog rows of every database except model."""
     return database_catalog.filter(F.col("database_id") != MODEL_DATABASE_ID)
@@ -47,6 +49,7 @@ def database_scope(database_catalog: DataFrame) -> DataFrame:
         *K, "database_id", "name", *[c.alias(n) for n, c in flags.items()])
 
 
+@per_input
 def in_scope(database_catalog: DataFrame, scope: str) -> DataFrame:
     """Audited catalog rows that belong to `scope`."""
     return audited_databases(database_catalog).filter(scope_flags()[scope])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K, setting_key, snake
+from fleetcheck.functions.reuse import per_input
 
 AUDITED_SETTINGS = [
     "affinity mask",
@@ -38,6 +39,11 @@ def pivot_settings(configurations: DataFrame, names: Sequence[str] = ()) -> Data
     unknown = {n.lower() for n in names} - {n.lower() for n in ALL_SETTINGS}
     if unknown:
         raise KeyError(f"settings not pivoted: {sorted(unknown)}")
+    return _pivot_all(configurations)
+
+
+@per_input
+def _pivot_all(configurations: DataFrame) -> DataFrame:
     names = ALL_SETTINGS
     key = setting_key("name")
     aggs = []

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K
+from fleetcheck.functions.reuse import per_input
 from fleetcheck.operators.versions import version_facts
 from fleetcheck.sources.release_pages import latest_builds, lifecycle_calendar
 
@@ -33,6 +34,7 @@ def build_outdated(instances: DataFrame, release_pages: DataFrame,
     return cur.join(latest, "major").filter(older).select(*K, "current", "latest")
 
 
+@per_input
 def support_rows(instances: DataFrame, release_pages: DataFrame) -> DataFrame:
     """Every snapshot with its product's lifecycle years (NULL when unknown) and grade.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K
+from fleetcheck.functions.reuse import per_input
 
 # Architecture markers, checked in this order.
 ARCHITECTURES = ["X86", "X64", "IA64"]
@@ -31,6 +32,7 @@ def version_columns(instances: DataFrame) -> list[Column]:
     ]
 
 
+@per_input
 def version_facts(instances: DataFrame) -> DataFrame:
     """Architecture, major version and product name per snapshot."""
     return instances.select(*K, *version_columns(instances))

@@ -242,10 +242,19 @@ def rule_violations(t, rule: Rule, cfg: AuditConfig) -> DataFrame:
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """All parts as one frame.
+
+    Every part has the same columns in the same order, so a positional union
+    is exact.  Parts are joined pairwise as a balanced tree: each union is
+    analysed once over its two inputs, so building fifty-odd parts costs the
+    driver n log n rather than n squared plan traversals (Spark flattens the
+    tree into one union when it optimises).
+    """
+    level = list(frames)
+    while len(level) > 1:
+        level = [level[i].union(level[i + 1]) if i + 1 < len(level) else level[i]
+                 for i in range(0, len(level), 2)]
+    return level[0]
 
 
 def all_violation_rows(t, cfg: AuditConfig, rules: Sequence[Rule]) -> DataFrame:
@@ -262,7 +271,9 @@ def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = N
     """Findings of the selected checks for every snapshot in `instances`.
 
     All rules' violation rows form one frame, from which the per-snapshot
-    counts (a partial aggregate) and the evidence documents are folded.  A
+    counts (a partial aggregate) and the evidence documents are folded; the
+    frame is kept (memory, then disk) for the run, so a lost partition is
+    rebuilt from its own lineage rather than re-running every check.  A
     check whose source could not be read for a snapshot (an unresolved
     collection error) has no finding there, so it leaves the score rather
     than passing silently.
@@ -270,7 +281,10 @@ def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = N
     cfg = cfg or AuditConfig()
     rules = select_rules(keys)
     share_common_frames(t)
-    rows = all_violation_rows(t, cfg, rules)
+    # Counts and evidence both fold the same violation rows; keeping them
+    # once per run means each check's joins run once, not once per fold.
+    rows = t.shared(("violation_rows", cfg, tuple(r.key for r in rules)),
+                    lambda: all_violation_rows(t, cfg, rules))
     overrides = {r.key: r.stats(t, cfg) for r in rules if r.stats}
     overrides = {k: v for k, v in overrides.items() if v is not None}
     counted = [r for r in rules if r.key not in overrides]

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcheck.functions.reuse import per_input
+
 # Ship this module's parser to Python workers by value, so executors need
 # only the standard library and pandas, not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,6 +103,7 @@ def _page(release_pages: DataFrame, suffix: str) -> DataFrame:
     return release_pages.filter(F.col("url").endswith(suffix))
 
 
+@per_input
 def latest_builds(release_pages: DataFrame) -> DataFrame:
     """Latest build of each major version: first data row of every build table."""
     cells = html_table_cells(_page(release_pages, "/builds"))
@@ -114,6 +117,7 @@ def latest_builds(release_pages: DataFrame) -> DataFrame:
             .groupBy("major").agg(F.max_by("version", "table_idx").alias("version")))
 
 
+@per_input
 def lifecycle_calendar(release_pages: DataFrame) -> DataFrame:
     """Release and support-end years per product version (third table of the page)."""
     cells = html_table_cells(_page(release_pages, "/products"))

@@ -84,7 +84,7 @@ class Telemetry:
             self._frames[key] = raw if keep else drop_copies(raw, name)
         return self._frames[key]
 
-    def shared(self, key: str, build) -> DataFrame:
+    def shared(self, key, build) -> DataFrame:
         """A derived frame built once and cached for this run (see `unpersist`)."""
         k = ("shared", key)
         if k not in self._frames:
