@@ -46,6 +46,35 @@ def grade_label(c: Column | str) -> Column:
     return (F.when(col == 1, "Low").when(col == 2, "Medium").when(col == 3, "High"))
 
 
+def percent_hundredths(value: Column, limit: Column) -> Column:
+    """round(100 * value / limit, 2) as whole hundredths, half away from zero.
+
+    For whole-number inputs the result is exact while value * 10000 fits 38
+    digits; beyond that it falls back to doubles.  NULL when `limit` is 0 or
+    NULL.  Spark keeps six decimals in a decimal quotient, so rounding that
+    quotient again to two places can be off by one hundredth (96.9149999...
+    becomes 96.915000 and then 96.92).  Here the quotient only locates the
+    answer: its floor is at most one too high, the remainder corrects it, and
+    a half is decided by comparing twice the remainder with the limit.
+    """
+    mag = F.abs(value.cast("decimal(38,0)"))
+    lim = F.abs(limit.cast("decimal(38,0)"))
+    scaled = F.try_multiply(mag, F.lit(10000))
+    guess = F.floor(F.try_divide(scaled, lim))
+    q = F.when(F.try_multiply(guess, lim) > scaled, guess - 1).otherwise(guess)
+    rest = F.try_subtract(scaled, F.try_multiply(q, lim))
+    exact = F.when(F.try_multiply(rest, F.lit(2)) >= lim, q + 1).otherwise(q)
+    approx = F.round(F.try_divide(mag.cast("double") * 100, lim.cast("double")), 2) * 100
+    h = F.coalesce(exact, approx.cast("decimal(38,0)"))
+    negative = (value < 0) != (limit < 0)
+    return F.when(lim != 0, F.when(negative, -h).otherwise(h))
+
+
+def hundredths_to_percent(h: Column) -> Column:
+    """Whole hundredths as decimal(10,2); NULL beyond its range."""
+    return F.try_multiply(h, F.lit(0.01).cast("decimal(2,2)")).try_cast("decimal(10,2)")
+
+
 def round_half_up(c: Column, scale: int, precision: int = 10) -> Column:
     """Round a decimal half away from zero to `scale` places."""
     return F.round(c, scale).cast(f"decimal({precision},{scale})")

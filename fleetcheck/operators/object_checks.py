@@ -7,10 +7,11 @@ spreads a hot instance's catalog rows evenly over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcheck.functions.columns import K, explode_entries, is_false, is_true, quotename
+from fleetcheck.functions.columns import (K, explode_entries, hundredths_to_percent, is_false,
+                                          is_true, percent_hundredths, quotename)
 from fleetcheck.operators.scope import in_scope
 
 DB = K + ["database_id"]
@@ -145,31 +146,31 @@ def identity_near_overflow(database_catalog: DataFrame, table_columns: DataFrame
     """Identity columns that used more than 80 % of their type's range.
 
     The limit follows the column's byte length: 256 for one byte, else
-    2^(8*bytes-1)-1.  Up to 8 bytes the share is computed exactly in
-    decimals; wider (decimal) identities fall back to doubles.
+    2^(8*bytes-1)-1.  The share is exact whenever the limit fits 38 digits
+    (every integer type and decimals up to 16 bytes); wider decimal
+    identities fall back to doubles.
     """
     cols = table_columns.filter(is_true("is_identity") & F.col("identity_last_value").isNotNull())
     ml = F.col("max_length")
-    # Powers of two are exact in a double; the limit is exact as a decimal
-    # while it fits 38 digits and only the ratio falls back to doubles beyond.
+    # Powers of two are exact in a double, so the limit is an exact decimal
+    # while it fits 38 digits.
     max_value = F.when(ml == 1, F.lit(256).cast("decimal(38,0)")).otherwise(
         F.expr("try_subtract(try_cast(pow(2.0, max_length * 8 - 1) as decimal(38,0)), 1)"))
     last = F.col("identity_last_value")
     wide_max = F.pow(F.lit(2.0), ml * 8 - 1) - 1
-    exact = F.round(F.try_divide(F.try_multiply(last, F.lit(100)), max_value), 2)
-    approx = F.round(last.cast("double") * 100 / wide_max, 2)
-    pct = F.when(max_value.isNotNull(), exact.cast("decimal(38,2)")).otherwise(
-        approx.cast("decimal(38,2)"))
+    approx = F.round(last.cast("double") * 100 / wide_max, 2) * 100
+    h = F.coalesce(percent_hundredths(last, F.col("_max")), approx.cast("decimal(38,0)"))
     on = _type_match(corrected)
     types = _types(database_catalog, "user_writable").select(*DB, *on)
-    return (cols.withColumn("pct_used", pct.cast("decimal(10,2)"))
-            .filter(F.col("pct_used") > threshold)
+    return (cols.withColumn("_max", max_value).withColumn("_h", h)
+            .filter(F.col("_h") > F.lit(threshold) * 100)
             .join(_scoped(database_catalog, "user_writable"), DB)
             .join(types, DB + on)
             .select(*K, "database",
                     F.concat_ws(".", quotename("schema_name"), quotename("table_name"),
                                 quotename("column_name")).alias("quoted_column"),
-                    last.alias("last_value"), max_value.alias("max_value"), "pct_used"))
+                    last.alias("last_value"), F.col("_max").alias("max_value"),
+                    hundredths_to_percent(F.col("_h")).alias("pct_used")))
 
 
 def sequence_near_overflow(database_catalog: DataFrame, threshold: float = 80.0) -> DataFrame:
@@ -177,10 +178,10 @@ def sequence_near_overflow(database_catalog: DataFrame, threshold: float = 80.0)
     seqs = explode_entries(in_scope(database_catalog, "user_writable")
                            .select(*K, F.col("name").alias("database"), "sequences"),
                            "sequences", keep=K + ["database"])
-    pct = F.round(F.try_divide(F.try_multiply(F.col("current_value"), F.lit(100)),
-                               F.col("maximum_value")), 2).cast("decimal(10,2)")
-    return (seqs.filter(is_false("is_cycling")).withColumn("pct_used", pct)
-            .filter(F.col("pct_used") > threshold)
+    h = percent_hundredths(F.col("current_value"), F.col("maximum_value"))
+    return (seqs.filter(is_false("is_cycling")).withColumn("_h", h)
+            .filter(F.col("_h") > F.lit(threshold) * 100)
+            .withColumn("pct_used", hundredths_to_percent(F.col("_h")))
             .select(*K, "database",
                     F.concat_ws(".", quotename("schema_name"), quotename("name"))
                     .alias("quoted_sequence"),

@@ -72,10 +72,16 @@ SESSION_OPTIONS = ["ANSI_NULLS", "ANSI_PADDING", "ANSI_WARNINGS", "ARITHABORT",
                    "TEXTSIZE"]
 
 
+def _option_named(name: str):
+    # A one-argument function: Spark passes the element index to a second one.
+    def match(o):
+        return F.upper(o["set_option"]) == name
+    return match
+
+
 def session_options(database_catalog: DataFrame, instances: DataFrame) -> DataFrame:
     """Per online database: the collecting session's SET options, transport and protocol."""
-    opts = [F.array_max(F.transform(F.filter("user_options",
-                                             lambda o, n=name: F.upper(o["set_option"]) == n),
+    opts = [F.array_max(F.transform(F.filter("user_options", _option_named(name)),
                                     lambda o: o["value"])).alias(snake(name))
             for name in SESSION_OPTIONS]
     collector = F.filter("connections", lambda c: is_true(c["is_collector"]))

@@ -281,3 +281,38 @@ def test_top_waits_keeps_first_95_percent(spark):
     inst = frame(spark, "instances", [instance()])
     got = profile.top_waits(waits, inst).orderBy("rank").collect()
     assert [r.wait_type for r in got] == ["A", "B", "C"]
+
+
+def test_percent_hundredths_rounds_the_exact_quotient(spark):
+    from fleetcheck.functions.columns import percent_hundredths
+    cases = [(2081233776, 2147483647, 9691),   # 96.91499997...: one rounding, not two
+             (1, 4000, 3), (-1, 4000, -3), (1, -4000, -3),  # exact halves go away from zero
+             (1, 8000, 1), (0, 5, 0), (9223372036854775808, 9223372036854775807, 10000),
+             (5, 0, None)]
+    df = spark.createDataFrame([(D(v), D(m)) for v, m, _ in cases], "v decimal(38,0), m decimal(38,0)")
+    got = [r.h for r in df.select(percent_hundredths(F.col("v"), F.col("m")).alias("h")).collect()]
+    assert [None if g is None else int(g) for g in got] == [h for _, _, h in cases]
+
+
+def test_identity_share_is_not_rounded_twice(spark):
+    types = [{"system_type_id": 56, "user_type_id": 56, "name": "int"}]
+    cat = frame(spark, "database_catalog", [database(5, types=types)])
+    cols = frame(spark, "table_columns", [
+        {"database_id": 5, "object_id": 1, "schema_name": "dbo", "table_name": "t", "column_id": 1,
+         "column_name": "id", "system_type_id": 56, "user_type_id": 56, "max_length": 4,
+         "is_identity": True, "identity_last_value": D(2081233776)}])
+    got = oc.identity_near_overflow(cat, cols).collect()
+    assert [str(r.pct_used) for r in got] == ["96.91"]
+
+
+def test_session_options_pivot_each_option_by_name(spark):
+    opts = [{"set_option": "ansi_nulls", "value": "SET"}, {"set_option": "TEXTSIZE", "value": "2147483647"},
+            {"set_option": "isolation level", "value": "read committed"},
+            {"set_option": "ARITHABORT", "value": "SET"}, {"set_option": "ARITHABORT", "value": "NOT SET"}]
+    cat = frame(spark, "database_catalog", [database(5, user_options=opts)])
+    inst = frame(spark, "instances", [instance(connections=[
+        {"session_id": 1, "node_affinity": 0, "net_transport": "TCP", "protocol_type": "TSQL",
+         "is_collector": True}])])
+    (r,) = profile.session_options(cat, inst).collect()
+    assert (r.ansi_nulls, r.textsize, r.isolation_level, r.arithabort, r.quoted_identifier,
+            r.net_transport) == ("SET", "2147483647", "read committed", "SET", None, "TCP")
