@@ -4,8 +4,12 @@ Each arriving row is parsed once; a streaming de-duplication on
 (snapshot, plan_handle) keeps copies and re-sent rows from counting twice,
 and a streaming aggregation per snapshot emits updated counts.  There is no
 watermark: plan rows may arrive days after their snapshot and must still be
-counted, so the de-duplication state keeps every plan key seen (a state
-store such as RocksDB holds it on executor disk).  Updated counts are
+counted, so the de-duplication state keeps every plan key seen.  That state
+grows with the plan cache, so it lives in Spark's RocksDB state store (on
+executor disk, checkpointed with the stream) unless the session names
+another provider.  State is split by `spark.sql.shuffle.partitions` as set
+when the stream first starts and keeps that split across restarts, so set
+it for the expected volume before the first start.  Updated counts are
 upserted into a date-partitioned table; replaying a micro-batch after a
 restart rewrites the same rows, so results never double.
 """
@@ -33,9 +37,20 @@ def plan_count_stream(plans: DataFrame) -> DataFrame:
                                    for c in CHECKS])
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store."""
+    if spark.conf.get(STATE_PROVIDER, "unset") == "unset":
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
+
 def start_plan_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                       available_now: bool = True, max_files: int | None = None):
     """Start the stream: parquet plan-cache files under `source_dir` -> counts at `table_dir`."""
+    use_disk_state(spark)
     reader = spark.readStream.schema(schemas.schema("cached_plans"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
