@@ -17,7 +17,7 @@ from fleetcheck.operators import (database_checks as dc, history, instance_check
 from fleetcheck.operators.grading import (check_errors as _check_errors, evidence_rows,
                                           evidence_xml as _evidence_xml, grade_findings,
                                           nest_evidence as _nest_evidence, violation_stats)
-from fleetcheck.plans.audit import RULES, RULES_BY_KEY, run_checks
+from fleetcheck.plans.audit import RULES, RULES_BY_KEY, run_checks, union_all
 from fleetcheck.plans import results
 from fleetcheck.sources import ingest, release_pages as rp
 from fleetcheck.sources.sinks import output_folder
@@ -271,11 +271,8 @@ def evidence_xml(spark, path) -> DataFrame:
     """Evidence per snapshot and failing check rendered as XML."""
     t = _t(spark, path)
     cfg = AuditConfig()
-    frames = [_evidence_xml(r.key, r.violations(t, cfg), cfg.evidence_rows) for r in RULES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all([_evidence_xml(r.key, r.violations(t, cfg), cfg.evidence_rows)
+                      for r in RULES])
 
 
 def check_errors(spark, path): return _check_errors(_t(spark, path).instances, RULES)

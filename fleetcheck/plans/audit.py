@@ -241,7 +241,7 @@ def rule_violations(t, rule: Rule, cfg: AuditConfig) -> DataFrame:
     return rule.violations(t, cfg)
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All parts as one frame.
 
     Every part has the same columns in the same order, so a positional union
@@ -264,7 +264,7 @@ def all_violation_rows(t, cfg: AuditConfig, rules: Sequence[Rule]) -> DataFrame:
         if r.key == "fragmented_indexes" and not cfg.fragmentation_enabled:
             continue
         frames.append(violation_rows(r, r.violations(t, cfg)))
-    return _union(frames)
+    return union_all(frames)
 
 
 def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = None) -> DataFrame:
@@ -291,7 +291,7 @@ def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = N
     stats = [fold_stats(rows.filter(F.col("check_key").isin([r.key for r in counted])), counted)]
     stats += [v.select(*K, F.lit(k).alias("check_key"), "n", "m") for k, v in overrides.items()]
     snapshots = t.instances.select(*K)
-    findings = grade_findings(snapshots, rules, _union(stats),
+    findings = grade_findings(snapshots, rules, union_all(stats),
                               nest_evidence(rows.drop("mv"), cfg.evidence_rows))
     blocked = check_errors(t.instances, rules).select(*K, "check_key").distinct()
     return findings.join(blocked, K + ["check_key"], "left_anti")
