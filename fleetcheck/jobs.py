@@ -17,7 +17,8 @@ from fleetcheck.operators import (database_checks as dc, history, instance_check
 from fleetcheck.operators.grading import (check_errors as _check_errors, evidence_rows,
                                           evidence_xml as _evidence_xml, grade_findings,
                                           nest_evidence as _nest_evidence, violation_stats)
-from fleetcheck.plans.audit import RULES, RULES_BY_KEY, run_checks, union_all
+from fleetcheck.plans.audit import (RULES, RULES_BY_KEY, all_violation_rows, run_checks,
+                                    union_all)
 from fleetcheck.plans import results
 from fleetcheck.sources import ingest, release_pages as rp
 from fleetcheck.sources.sinks import output_folder
@@ -253,11 +254,7 @@ def grade_check(spark, path, check: str = "compat_level_mismatch") -> DataFrame:
 
 
 def _all_violation_rows(t, cfg):
-    frames = [evidence_rows(r.key, r.violations(t, cfg)) for r in RULES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return all_violation_rows(t, cfg, RULES).drop("mv")
 
 
 def nest_evidence(spark, path) -> DataFrame:

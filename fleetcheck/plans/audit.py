@@ -257,13 +257,33 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return level[0]
 
 
+def plan_violation_rows(t, checks: Sequence[str]) -> DataFrame:
+    """Violation rows of the plan checks, all read from one pass over the counts.
+
+    Each plan check's violation is its snapshot's plan count, so one row per
+    snapshot and check with a count above zero is unpacked from the shared
+    per-snapshot counts; the rows equal those of the checks taken one by one.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("check_key"),
+                               F.col(c).cast("bigint").alias("plan_count")) for c in checks])
+    return (shared_plan_counts(t).select(*K, F.inline(pairs))
+            .filter(F.col("plan_count") > 0)
+            .select(*K, "check_key", F.to_json(F.struct("plan_count")).alias("row"),
+                    F.col("plan_count").alias("mv")))
+
+
 def all_violation_rows(t, cfg: AuditConfig, rules: Sequence[Rule]) -> DataFrame:
     """Every selected rule's violations as (K, check_key, row, mv), in one frame."""
     frames = []
     for r in rules:
+        if r.key in PLAN_PATTERNS:
+            continue
         if r.key == "fragmented_indexes" and not cfg.fragmentation_enabled:
             continue
         frames.append(violation_rows(r, r.violations(t, cfg)))
+    plan_checks = [r.key for r in rules if r.key in PLAN_PATTERNS]
+    if plan_checks:
+        frames.append(plan_violation_rows(t, plan_checks))
     return union_all(frames)
 
 
