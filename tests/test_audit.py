@@ -98,3 +98,15 @@ def test_fragmentation_switch_fails_with_unknown_count(spark, data_dir):
                    ["fragmented_indexes", "auto_close_on"])
     frag = f.filter(F.col("check_key") == "fragmented_indexes").collect()
     assert frag and all(r.requires_attention and r.violation_count is None for r in frag)
+
+
+def test_plan_rows_from_one_pass_equal_the_checks_one_by_one(spark, data_dir):
+    from fleetcheck.operators.grading import violation_rows
+    from fleetcheck.plans.audit import RULES_BY_KEY, plan_violation_rows
+    from fleetcheck.functions.showplan import PLAN_PATTERNS
+    t = load_tables(spark, os.path.join(data_dir, "odd"))
+    cfg = AuditConfig()
+    one_pass = sorted(plan_violation_rows(t, list(PLAN_PATTERNS)).collect())
+    singly = sorted(r for c in PLAN_PATTERNS
+                    for r in violation_rows(RULES_BY_KEY[c], RULES_BY_KEY[c].violations(t, cfg)).collect())
+    assert one_pass == singly and len(one_pass) > 0
