@@ -170,3 +170,25 @@ def test_ingest_counts_by_brute_force(spark, data_dir):
             if name != "instances" else distinct
         r = got[name]
         assert (r.rows_read, r.duplicate_rows, r.rows_kept) == (read, read - distinct, kept), name
+
+
+def test_xml_evidence_holds_the_same_rows_as_the_json_evidence(spark, path):
+    import json
+    import xml.etree.ElementTree as ET
+    from fleetcheck.config import AuditConfig
+    from fleetcheck.operators.grading import evidence_rows, evidence_xml, nest_evidence
+    from fleetcheck.plans.audit import RULES_BY_KEY
+    key = "compat_level_mismatch"
+    v = RULES_BY_KEY[key].violations(load_tables(spark, path), AuditConfig())
+    as_json = {(r.instance_id, r.snapshot_ts): r.evidence
+               for r in nest_evidence(evidence_rows(key, v), 100).collect()}
+    as_xml = {(r.instance_id, r.snapshot_ts): r.evidence_xml
+              for r in evidence_xml(key, v, 100).collect()}
+    assert set(as_xml) == set(as_json) and len(as_xml) > 0
+    for k, doc in as_xml.items():
+        root = ET.fromstring(doc)
+        assert root.tag == "CompatLevelMismatch"
+        from_xml = sorted(tuple((c.tag, c.text) for c in row) for row in root)
+        from_json = sorted(tuple((f, None if x is None else str(x)) for f, x in row.items())
+                           for row in json.loads(as_json[k]))
+        assert len(from_json) <= 100 and from_xml == from_json
