@@ -45,8 +45,9 @@ def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, leas
     the bucket's first and last line. The comparison uses the whole sets.
     """
     hashes = _lines(docs).select("line_key", _shingle_hashes(F.col("line"), shingle).alias("hashes"))
-    banded = hashes.where(F.size("hashes") >= least_words).select("line_key", F.explode(_band_keys(F.col("hashes"))).alias("band"))
-    banded = keep(banded)
+    # A filter on the hashes would compute them twice, below and above it.
+    bands = F.when(F.size("hashes") >= least_words, _band_keys(F.col("hashes")))
+    banded = keep(hashes.select("line_key", F.explode(bands).alias("band")))
     buckets = banded.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first < last")
     pairs = keep(banded.join(buckets, "band").select(
         F.col("line_key").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").select(
@@ -72,7 +73,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: in
     row with an empty text; a null text stays null. Rows with the same id and
     text count as one document and keep the same lines.
     """
-    places = keep(_lines(docs).where(F.size(F.split(F.trim("line"), r"\s+")) >= least_words).select(
+    places = keep(_lines(docs).where(F.size(F.split(F.trim("line"), r"\s+", least_words)) >= least_words).select(
         "line_key", "doc_id", "text_key", "line_no"))
     roots = connected_components(line_links(docs, similarity, shingle, least_words))
     groups = places.join(roots, F.col("line_key") == F.col("node"), "left").select(
