@@ -15,13 +15,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link each node's larger (or its smaller) neighbours to the smallest node it knows.
 
-    The smallest neighbour is found with a pre-aggregated minimum and joined
-    back, so a node with very many neighbours never fills one task.
+    The smallest neighbour is found with a pre-aggregated minimum, written, and
+    joined back; Spark can split such a join where a node has very many
+    neighbours.
     """
     around = _both_ways(edges) if larger else edges.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = around.groupBy("a").agg(F.min("b").alias("m")).select(
-        "a", F.least("a", "m").alias("m"))
+    smallest = keep(around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
     linked = around.join(smallest, "a")
     if larger:
         pairs = linked.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -48,7 +48,9 @@ def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, leas
     # A filter on the hashes would compute them twice, below and above it.
     bands = F.when(F.size("hashes") >= least_words, _band_keys(F.col("hashes")))
     banded = keep(hashes.select("line_key", F.explode(bands).alias("band")))
-    buckets = banded.groupBy("band").agg(F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first < last")
+    # Joins with a written table can be split where one key has very many rows.
+    buckets = keep(banded.groupBy("band").agg(
+        F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first < last"))
     pairs = keep(banded.join(buckets, "band").select(
         F.col("line_key").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -76,9 +78,10 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: in
     places = keep(_lines(docs).where(F.size(F.split(F.trim("line"), r"\s+", least_words)) >= least_words).select(
         "line_key", "doc_id", "text_key", "line_no"))
     roots = connected_components(line_links(docs, similarity, shingle, least_words))
-    groups = places.join(roots, F.col("line_key") == F.col("node"), "left").select(
-        F.coalesce("root", "line_key").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("place"))
-    firsts = groups.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    groups = keep(places.join(roots, F.col("line_key") == F.col("node"), "left").select(
+        F.coalesce("root", "line_key").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("place")))
+    firsts = keep(groups.groupBy("group").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")).where("first < last"))
     repeated = groups.join(firsts, "group").where("place > first").groupBy("place.doc_id", "place.text_key").agg(
         F.collect_set("place.line_no").alias("repeated"))
 
