@@ -109,7 +109,7 @@ class PieceModel:
     def _learn(self, tokens: set[str]) -> None:
         """Remember each token's row in the table of log-probabilities: the sum over its runs of letters."""
         runs = {t: [r for r in _LETTERS.findall(t) if r.isalpha()] for t in tokens}
-        new = list({r for own in runs.values() for r in own} - self._known.keys())
+        new = list({r for own in runs.values() for r in own if r not in self._known})
         several = [t for t, own in runs.items() if len(own) > 1]
         first = len(self._logs)
         self._known.update(zip(new, range(first, first + len(new)), strict=True))

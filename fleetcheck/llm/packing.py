@@ -18,6 +18,8 @@ from fleetcheck.llm.word_ids import WordEncoder
 
 _PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 _SALTS = 64
+#: More than the pieces that can have one length.
+_RANKS = 2**48
 
 
 def non_negative_least_squares(columns: np.ndarray, weights: np.ndarray, wanted: np.ndarray,
@@ -177,26 +179,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     counts = pieces.groupBy("length", "salt").count()
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
 
+    # Pieces of one length are numbered from 0; a slot says where a run of these numbers goes.
     slots, first, used = [], 0, dict.fromkeys(histogram, 0)
     for repeats, lengths in plan_sequences(histogram, capacity):
         offset = 0
         for length in lengths:
-            slots.append((length, used[length], repeats, first, offset))
+            slots.append((length * _RANKS + used[length], first - used[length], offset))
             used[length] += repeats
             offset += length
         first += repeats
-    # A length's pieces are numbered from 0; slot rows say where a run of numbers goes.
-    runs = spark.createDataFrame(slots, "length long, from_rank long, repeats long, first long, offset long")
-    by_length = runs.groupBy("length").agg(F.sort_array(F.collect_list(
-        F.struct("from_rank", "repeats", "first", "offset"))).alias("runs"))
+    slot_table = spark.sparkContext.broadcast(np.array(sorted(slots), np.int64).reshape(-1, 3).T)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts, shifts, offsets = slot_table.value
+        for batch in batches:
+            rank = batch["rank"].to_numpy()
+            at = np.searchsorted(starts, batch["length"].to_numpy() * _RANKS + rank, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(rank + shifts[at]), pa.array(offsets[at])],
+                names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 
     earlier = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("length", "salt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     ranked = pieces.withColumn("rank", F.row_number().over(order) - 1).join(
-        F.broadcast(offsets), ["length", "salt"]).withColumn("rank", F.col("rank") + F.col("before"))
-    run = F.filter("runs", lambda r: (r["from_rank"] <= F.col("rank")) & (F.col("rank") < r["from_rank"] + r["repeats"]))[0]
-    return ranked.join(F.broadcast(by_length), "length").withColumn("run", run).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
-        (F.col("run.first") + F.col("rank") - F.col("run.from_rank")).alias("sequence_id"),
-        F.col("run.offset").alias("offset"))
+        F.broadcast(offsets), ["length", "salt"]).select(*columns, (F.col("rank") + F.col("before")).alias("rank"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return ranked.mapInArrow(place, f"{_PIECES.format(id=kind)}, sequence_id long, offset long")

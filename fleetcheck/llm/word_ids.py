@@ -16,27 +16,41 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 class WordEncoder:
     """Encodes texts word by word.
 
-    It suits tokenizers that drop white space and never join what it separates:
-    then the ids of a text are those of its words in turn, and a word needs the
-    tokenizer only once. At most `remembered` words are held at a time.
+    It suits tokenizers that drop white space, keep letters apart from
+    punctuation, and never join what either separates: then the ids of a text
+    are those of its words in turn, and a word needs the tokenizer only once.
+    At most `remembered` words are held at a time.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._remembered = remembered
         self._ids: dict[str, bytes] = {}
+        self._marks = dict(zip(".,;:!?", self._encode(list(".,;:!?")), strict=True))
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _learn(self, words: set[str]) -> None:
+        # A mark after a letter is a token of its own, so "word," is "word" and ",".
+        stems = {w: w[:-1] if w[-1:] in self._marks and w[-2:-1].isalpha() else w for w in words}
+        new = list({s for s in stems.values() if s not in self._ids})
+        self._ids.update(zip(new, self._encode(new), strict=True))
+        for word, stem in stems.items():
+            if len(stem) < len(word):
+                self._ids[word] = self._ids[stem] + self._marks[word[-1]]
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers; none for a null or empty text."""
         words = (text or "").replace("\n", " ").split(" ")
-        new = list(set(words) - self._ids.keys())
-        if new:
-            if len(self._ids) + len(new) > self._remembered:
+        ids = list(map(self._ids.get, words))
+        if None in ids:
+            if len(self._ids) > self._remembered:
                 self._ids.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4")
+            self._learn({w for w in words if w not in self._ids})
+            ids = map(self._ids.__getitem__, words)
+        return np.frombuffer(b"".join(ids), "<u4")
