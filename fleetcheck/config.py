@@ -15,7 +15,4 @@ class AuditConfig:
     # The fragmentation check reads the largest catalog; turning it off
     # reports it as failed-unknown instead of silently passing.
     fragmentation_enabled: bool = True
-    # Violation rows shown in one finding's evidence document.  The count
-    # and the per-check violation tables are always complete.
-    evidence_rows: int = 100
     heap_rows_threshold: int = 200_000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 K = ["instance_id", "snapshot_ts"]
@@ -18,7 +18,7 @@ def setting_key(name: Column | str) -> Column:
 def snake(name: str) -> str:
     """Column name for a setting or option: lower case, words joined by '_'."""
     out = []
-    for ch in name.lower():
+    for ch in name.lower().replace("i/o", "io"):
         out.append(ch if ch.isalnum() else "_")
     return "_".join(p for p in "".join(out).split("_") if p)
 
@@ -75,11 +75,6 @@ def hundredths_to_percent(h: Column) -> Column:
     return F.try_multiply(h, F.lit(0.01).cast("decimal(2,2)")).try_cast("decimal(10,2)")
 
 
-def round_half_up(c: Column, scale: int, precision: int = 10) -> Column:
-    """Round a decimal half away from zero to `scale` places."""
-    return F.round(c, scale).cast(f"decimal({precision},{scale})")
-
-
 def explode_entries(df: DataFrame, array_col: str, keep: Sequence[str] = tuple(K)) -> DataFrame:
     """One row per element of a nested list column, its fields flattened.
 
@@ -88,20 +83,3 @@ def explode_entries(df: DataFrame, array_col: str, keep: Sequence[str] = tuple(K
     """
     return (df.select(*keep, F.explode(array_col).alias("_e"))
               .select(*keep, "_e.*"))
-
-
-def salted_top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    limit: int, salt_buckets: int = 32) -> DataFrame:
-    """The first `limit` rows of each `keys` group by `order`, skew-safe.
-
-    A first pass ranks within `keys` plus a hash salt, so one very large
-    group is spread over `salt_buckets` tasks; the second pass ranks at most
-    `salt_buckets * limit` survivors per group.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-    w1 = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    w2 = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("_salt", salt)
-              .withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= limit)
-              .withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= limit)
-              .drop("_salt", "_r"))

@@ -14,10 +14,10 @@ from fleetcheck.operators import (database_checks as dc, history, instance_check
                                   object_checks as oc, plan_cache as pc, profile, report,
                                   scope, settings, support_checks as sc, tempdb_checks as tc,
                                   versions)
-from fleetcheck.operators.grading import (check_errors as _check_errors, evidence_rows,
-                                          evidence_xml as _evidence_xml, grade_findings,
-                                          nest_evidence as _nest_evidence, violation_stats)
-from fleetcheck.plans.audit import (RULES, RULES_BY_KEY, all_violation_rows, run_checks,
+from fleetcheck.operators.grading import (check_errors as _check_errors,
+                                          evidence_xml as _evidence_xml,
+                                          nest_evidence as _nest_evidence)
+from fleetcheck.plans.audit import (RULES, all_violation_rows, run_checks,
                                     union_all)
 from fleetcheck.plans import results
 from fleetcheck.sources import ingest, release_pages as rp
@@ -243,14 +243,7 @@ def fleet_health_audit(spark, path, cfg: AuditConfig | None = None, checks=None)
 def grade_check(spark, path, check: str = "compat_level_mismatch") -> DataFrame:
     """Findings of a single check, graded on its own (passes included)."""
     t = _t(spark, path)
-    rule = RULES_BY_KEY[check]
-    cfg = AuditConfig()
-    v = rule.violations(t, cfg)
-    stats = rule.stats(t, cfg) if rule.stats else None
-    stats = (stats.selectExpr("instance_id", "snapshot_ts", f"'{check}' as check_key", "n", "m")
-             if stats is not None else violation_stats(rule, v))
-    return grade_findings(t.instances.select("instance_id", "snapshot_ts"), [rule], stats,
-                          _nest_evidence(evidence_rows(check, v), cfg.evidence_rows))
+    return run_checks(t, keys=[check])
 
 
 def _all_violation_rows(t, cfg):
@@ -261,14 +254,14 @@ def nest_evidence(spark, path) -> DataFrame:
     """Evidence document (JSON array) per snapshot and failing check."""
     t = _t(spark, path)
     cfg = AuditConfig()
-    return _nest_evidence(_all_violation_rows(t, cfg), cfg.evidence_rows)
+    return _nest_evidence(_all_violation_rows(t, cfg))
 
 
 def evidence_xml(spark, path) -> DataFrame:
     """Evidence per snapshot and failing check rendered as XML."""
     t = _t(spark, path)
     cfg = AuditConfig()
-    return union_all([_evidence_xml(r.key, r.violations(t, cfg), cfg.evidence_rows)
+    return union_all([_evidence_xml(r.key, r.violations(t, cfg))
                       for r in RULES])
 
 

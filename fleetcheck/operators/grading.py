@@ -8,13 +8,14 @@ check-specific measure such as plans found).  Grades are 0 None, 1 Low,
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcheck.functions.columns import K, explode_entries, salted_top_rows
+from fleetcheck.functions.columns import K, explode_entries
 
 TEAMS = {"P": "Production", "D": "Development", "PD": "Production/Development"}
 
@@ -88,47 +89,59 @@ def evidence_rows(rule_key: str, violations: DataFrame) -> DataFrame:
                              F.to_json(F.struct(*cols)).alias("row"))
 
 
-def fold_stats(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """(K, check_key, n, m) from violation rows: a partial aggregate per snapshot and check."""
+def fold_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """(K, check_key, n, m, evidence) from violation rows, in one aggregate.
+
+    `n` counts a check's violations, `m` is its measure, and `evidence` is the
+    JSON array of all its rows in order.  A group holds the objects of one
+    server at most.
+    """
     max_keys = [r.key for r in rules if r.measure_fold == "max"]
-    agg = rows.groupBy(*K, "check_key").agg(F.count("*").alias("n"), F.sum("mv").alias("_s"),
-                                            F.max("mv").alias("_x"))
+    agg = rows.groupBy(*K, "check_key").agg(
+        F.count("*").alias("n"), F.sum("mv").alias("_s"), F.max("mv").alias("_x"), _json_array("row").alias("evidence"))
     m = F.when(F.col("check_key").isin(max_keys), F.col("_x")).otherwise(F.col("_s")) \
         if max_keys else F.col("_s")
-    return agg.select(*K, "check_key", "n", m.cast("bigint").alias("m"))
+    return agg.select(*K, "check_key", "n", m.cast("bigint").alias("m"), "evidence")
 
 
-def violation_stats(rule: Rule, violations: DataFrame) -> DataFrame:
-    """(K, check_key, n, m) of one rule's violations."""
-    return fold_stats(violation_rows(rule, violations), [rule])
+def _json_array(column: str) -> Column:
+    return F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list(column)), ","), F.lit("]"))
 
 
-def nest_evidence(rows: DataFrame, limit: int) -> DataFrame:
-    """One ordered JSON array per (K, check_key) of the first `limit` rows."""
-    top = salted_top_rows(rows, K + ["check_key"], [F.col("row")], limit)
-    return (top.groupBy(*K, "check_key")
-            .agg(F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list("row")), ","),
-                          F.lit("]")).alias("evidence")))
+def nest_evidence(rows: DataFrame) -> DataFrame:
+    """One ordered JSON array of all violation rows per (K, check_key)."""
+    return rows.groupBy(*K, "check_key").agg(_json_array("row").alias("evidence"))
 
 
-def evidence_xml(rule_key: str, violations: DataFrame, limit: int,
+def evidence_xml(rule_key: str, violations: DataFrame,
                  root: str | None = None, row_tag: str = "row") -> DataFrame:
     """The same evidence as XML: `<Root><row>...</row>...</Root>` per snapshot."""
     root = root or "".join(p.capitalize() for p in rule_key.split("_"))
     cols = [c for c in violations.columns if c not in K]
-    top = salted_top_rows(violations, K, [F.col(c) for c in cols], limit)
-    nested = (top.groupBy(*K)
+    nested = (violations.groupBy(*K)
               .agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(row_tag)))
     return nested.select(*K, F.lit(rule_key).alias("check_key"),
                          F.to_xml(F.struct(row_tag), {"rowTag": root}).alias("evidence_xml"))
 
 
-def grade_findings(snapshots: DataFrame, rules: Sequence[Rule], stats: DataFrame,
-                   evidence: DataFrame) -> DataFrame:
-    """Findings for every snapshot and rule: passes included, grades applied."""
+def grade_findings(snapshots: DataFrame, rules: Sequence[Rule], folded: DataFrame,
+                   own_stats: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Findings for every snapshot and rule: passes included, grades applied.
+
+    `folded` comes from `fold_rows`; `own_stats` has frames (K, n, m) that
+    replace its counts for the rules that count in their own way.
+    """
     keys = F.array(*[F.lit(r.key) for r in rules])
     base = snapshots.select(*K, F.explode(keys).alias("check_key"))
-    df = base.join(stats, K + ["check_key"], "left").join(evidence, K + ["check_key"], "left")
+    df = base.join(folded, K + ["check_key"], "left")
+    if own_stats:
+        own = functools.reduce(DataFrame.union, [
+            frame.select(*K, F.lit(key).alias("check_key"), F.col("n").alias("own_n"), F.col("m").alias("own_m"))
+            for key, frame in own_stats.items()])
+        counts_itself = F.col("check_key").isin(list(own_stats))
+        df = df.join(own, K + ["check_key"], "left").withColumns({
+            "n": F.when(counts_itself, F.col("own_n")).otherwise(F.col("n")),
+            "m": F.when(counts_itself, F.col("own_m")).otherwise(F.col("m"))})
     n = F.col("n")
     m = F.col("m")
     skipped = m == -1

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcheck.functions.columns import K, explode_entries, is_true
+from fleetcheck.functions.columns import K, explode_entries, hundredths_to_percent, is_true, percent_hundredths
 from fleetcheck.operators.settings import pivot_settings
 from fleetcheck.operators.versions import version_facts
 
@@ -19,13 +19,13 @@ def affinity_overlap(configurations: DataFrame, corrected: bool = False) -> Data
     """
     s = pivot_settings(configurations, ["affinity mask", "affinity I/O mask",
                                         "affinity64 mask", "affinity64 I/O mask"])
-    low = F.col("affinity_mask_value").bitwiseAND(F.col("affinity_i_o_mask_value")) != 0
+    low = F.col("affinity_mask_value").bitwiseAND(F.col("affinity_io_mask_value")) != 0
     cond = is_true(low)
     if corrected:
-        high = F.col("affinity64_mask_value").bitwiseAND(F.col("affinity64_i_o_mask_value")) != 0
+        high = F.col("affinity64_mask_value").bitwiseAND(F.col("affinity64_io_mask_value")) != 0
         cond = cond | is_true(high)
     return s.filter(cond).select(*K, F.col("affinity_mask_value").alias("affinity_mask"),
-                                 F.col("affinity_i_o_mask_value").alias("affinity_io_mask"))
+                                 F.col("affinity_io_mask_value").alias("affinity_io_mask"))
 
 
 def low_cost_threshold(configurations: DataFrame) -> DataFrame:
@@ -66,8 +66,10 @@ def plan_cache_bytes(cached_plans: DataFrame) -> DataFrame:
 def adhoc_cache_bloat(cached_plans: DataFrame, configurations: DataFrame) -> DataFrame:
     """Snapshots where single-use ad hoc plans hold over half the plan cache
     and ad hoc optimisation is off."""
-    ratio = F.round(F.try_divide(F.col("adhoc_bytes").cast("decimal(38,0)"),
-                                 F.col("total_bytes").cast("decimal(38,0)")), 2).cast("decimal(5,2)")
+    # A hundredth of the ratio is a whole percent, so the percentage of the
+    # hundredfold total is the ratio, rounded once.
+    ratio = hundredths_to_percent(percent_hundredths(
+        F.col("adhoc_bytes").cast("decimal(38,0)"), F.col("total_bytes").cast("decimal(38,0)") * 100)).cast("decimal(5,2)")
     bytes_ = plan_cache_bytes(cached_plans).filter(F.col("total_bytes") != 0)
     s = pivot_settings(configurations, ["optimize for ad hoc workloads"])
     cfg = F.col("optimize_for_ad_hoc_workloads_in_use")

@@ -147,15 +147,14 @@ def identity_near_overflow(database_catalog: DataFrame, table_columns: DataFrame
 
     The limit follows the column's byte length: 256 for one byte, else
     2^(8*bytes-1)-1.  The share is exact whenever the limit fits 38 digits
-    (every integer type and decimals up to 16 bytes); wider decimal
+    (every integer type and decimals up to 15 bytes); wider decimal
     identities fall back to doubles.
     """
     cols = table_columns.filter(is_true("is_identity") & F.col("identity_last_value").isNotNull())
     ml = F.col("max_length")
-    # Powers of two are exact in a double, so the limit is an exact decimal
-    # while it fits 38 digits.
-    max_value = F.when(ml == 1, F.lit(256).cast("decimal(38,0)")).otherwise(
-        F.expr("try_subtract(try_cast(pow(2.0, max_length * 8 - 1) as decimal(38,0)), 1)"))
+    # One limit for each byte length whose limit fits 38 digits.
+    limits = [256, *(2 ** (8 * size - 1) - 1 for size in range(2, 16))]
+    max_value = F.get(F.array(*(F.lit(str(limit)).cast("decimal(38,0)") for limit in limits)), ml - 1)
     last = F.col("identity_last_value")
     wide_max = F.pow(F.lit(2.0), ml * 8 - 1) - 1
     approx = F.round(last.cast("double") * 100 / wide_max, 2) * 100

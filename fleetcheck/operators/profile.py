@@ -141,9 +141,10 @@ def top_waits(wait_stats: DataFrame, instances: DataFrame, share: float = 95.0)
     before = ranked.rowsBetween(Window.unboundedPreceding, -1)
     pct = F.try_divide(F.col("wait_ms") * 100.0, F.sum("wait_ms").over(by_k))
     df = (w.withColumn("_pct", pct).filter(F.col("_pct").isNotNull())
-          .withColumn("_before", F.coalesce(F.sum("_pct").over(before), F.lit(0.0)))
+          .withColumn("_before", F.coalesce(F.sum("wait_ms").over(before), F.lit(0)).cast("decimal(25,0)"))
+          .withColumn("_total", F.sum("wait_ms").over(by_k).cast("decimal(25,0)"))
           .withColumn("rank", F.row_number().over(ranked))
-          .filter(F.col("_before") < share))
+          .filter(F.col("_before") * 100 < F.col("_total") * F.lit(share).cast("decimal(7,4)")))
     return df.select(
         *K, "rank", "wait_type", dec(secs("wait_ms"), 2).alias("wait_s"),
         dec((F.col("wait_ms") - F.col("signal_ms")).cast("decimal(20,3)") / 1000, 2).alias("resource_s"),

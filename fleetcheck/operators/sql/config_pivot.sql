@@ -3,10 +3,10 @@ SELECT instance_id, snapshot_ts,
   max(CASE WHEN lower(trim(name)) = 'affinity mask' THEN value_in_use END) AS affinity_mask_in_use,
   max(CASE WHEN lower(trim(name)) = 'affinity64 mask' THEN value END) AS affinity64_mask_value,
   max(CASE WHEN lower(trim(name)) = 'affinity64 mask' THEN value_in_use END) AS affinity64_mask_in_use,
-  max(CASE WHEN lower(trim(name)) = 'affinity i/o mask' THEN value END) AS affinity_i_o_mask_value,
-  max(CASE WHEN lower(trim(name)) = 'affinity i/o mask' THEN value_in_use END) AS affinity_i_o_mask_in_use,
-  max(CASE WHEN lower(trim(name)) = 'affinity64 i/o mask' THEN value END) AS affinity64_i_o_mask_value,
-  max(CASE WHEN lower(trim(name)) = 'affinity64 i/o mask' THEN value_in_use END) AS affinity64_i_o_mask_in_use,
+  max(CASE WHEN lower(trim(name)) = 'affinity i/o mask' THEN value END) AS affinity_io_mask_value,
+  max(CASE WHEN lower(trim(name)) = 'affinity i/o mask' THEN value_in_use END) AS affinity_io_mask_in_use,
+  max(CASE WHEN lower(trim(name)) = 'affinity64 i/o mask' THEN value END) AS affinity64_io_mask_value,
+  max(CASE WHEN lower(trim(name)) = 'affinity64 i/o mask' THEN value_in_use END) AS affinity64_io_mask_in_use,
   max(CASE WHEN lower(trim(name)) = 'cost threshold for parallelism' THEN value END) AS cost_threshold_for_parallelism_value,
   max(CASE WHEN lower(trim(name)) = 'cost threshold for parallelism' THEN value_in_use END) AS cost_threshold_for_parallelism_in_use,
   max(CASE WHEN lower(trim(name)) = 'lightweight pooling' THEN value END) AS lightweight_pooling_value,

@@ -21,7 +21,7 @@ from fleetcheck.operators import (database_checks as dc, instance_checks as ic,
                                   tempdb_checks as tc, versions)
 from fleetcheck.operators.settings import pivot_settings
 from fleetcheck.operators.grading import (Grade, Rule, banded_effort, check_errors, flat,
-                                          fold_stats, grade_findings, nest_evidence, plan_bands,
+                                          fold_rows, grade_findings, plan_bands,
                                           violation_rows)
 
 
@@ -89,24 +89,10 @@ def _plan_violations(check: str):
 
 
 def shared_plan_counts(t) -> DataFrame:
-    """Per-snapshot plan counts (one row per snapshot), parsed once per run."""
+    """Per-snapshot plan counts (one row per snapshot), one frame for all plan checks."""
     return t.shared("plan_counts", lambda: pc.plan_counts(t.cached_plans))
 
 
-def share_common_frames(t) -> None:
-    """Cache the small per-snapshot frames most checks start from.
-
-    Each holds one row per snapshot, so the cache grows with the number of
-    snapshots, not with catalog or plan volume.  Spark substitutes a cached
-    frame wherever a check rebuilds the same plan, so checks need no
-    knowledge of it.
-    """
-    t.shared("instances", lambda: t.instances)
-    t.shared("versions", lambda: versions.version_facts(t.instances))
-    t.shared("settings", lambda: pivot_settings(t.configurations))
-    shared_plan_counts(t)
-
-
 def _r(key, cid, title, team, sources, fn, grade, **kw):
     return Rule(key, cid, title, team, tuple(sources), fn, grade, **kw)
 
@@ -290,28 +276,15 @@ def all_violation_rows(t, cfg: AuditConfig, rules: Sequence[Rule]) -> DataFrame:
 def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = None) -> DataFrame:
     """Findings of the selected checks for every snapshot in `instances`.
 
-    All rules' violation rows form one frame, from which the per-snapshot
-    counts (a partial aggregate) and the evidence documents are folded; the
-    frame is kept (memory, then disk) for the run, so a lost partition is
-    rebuilt from its own lineage rather than re-running every check.  A
-    check whose source could not be read for a snapshot (an unresolved
-    collection error) has no finding there, so it leaves the score rather
-    than passing silently.
+    All rules' violation rows form one frame, and one aggregate folds their
+    counts, measures and evidence, so every check runs once and nothing is
+    cached beyond the run.  A check whose source could not be read for a
+    snapshot (an unresolved collection error) has no finding there, so it
+    leaves the score rather than passing silently.
     """
     cfg = cfg or AuditConfig()
     rules = select_rules(keys)
-    share_common_frames(t)
-    # Counts and evidence both fold the same violation rows; keeping them
-    # once per run means each check's joins run once, not once per fold.
-    rows = t.shared(("violation_rows", cfg, tuple(r.key for r in rules)),
-                    lambda: all_violation_rows(t, cfg, rules))
-    overrides = {r.key: r.stats(t, cfg) for r in rules if r.stats}
-    overrides = {k: v for k, v in overrides.items() if v is not None}
-    counted = [r for r in rules if r.key not in overrides]
-    stats = [fold_stats(rows.filter(F.col("check_key").isin([r.key for r in counted])), counted)]
-    stats += [v.select(*K, F.lit(k).alias("check_key"), "n", "m") for k, v in overrides.items()]
-    snapshots = t.instances.select(*K)
-    findings = grade_findings(snapshots, rules, union_all(stats),
-                              nest_evidence(rows.drop("mv"), cfg.evidence_rows))
+    own = {r.key: stats for r in rules if r.stats and (stats := r.stats(t, cfg)) is not None}
+    findings = grade_findings(t.instances.select(*K), rules, fold_rows(all_violation_rows(t, cfg, rules), rules), own)
     blocked = check_errors(t.instances, rules).select(*K, "check_key").distinct()
     return findings.join(blocked, K + ["check_key"], "left_anti")

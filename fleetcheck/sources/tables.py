@@ -19,8 +19,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from fleetcheck.sources import schemas
 
@@ -35,15 +35,30 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     """Read table `name` below `path` with its declared schema.
 
     Parquet and ORC exports are `<path>/<name>.<fmt>` (file or folder); JSON
-    and CSV exports may be folders of parts.  A missing table raises.
+    and CSV exports may be folders of parts.  A missing table raises, and so
+    does a Parquet or ORC export that lacks a declared column or has it with
+    another type, which would otherwise be read as NULL.
     """
     location = _locate(spark, path, name, fmt)
     reader = spark.read.schema(schemas.schema(name)).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
+    if fmt in ("parquet", "orc"):
+        _require_columns(spark.read.format(fmt).load(location).schema, StructType.fromDDL(schemas.schema(name)), name)
     return reader.load(location)
 
 
+def _require_columns(found: StructType, declared: StructType, name: str) -> None:
+    def kind(field: StructField) -> str:
+        return field.dataType.simpleString().replace("timestamp_ntz", "timestamp")
+
+    kinds = {f.name: kind(f) for f in found}
+    wrong = [f"{f.name} {kind(f)} (found {kinds.get(f.name, 'no such column')})"
+             for f in declared if kinds.get(f.name) != kind(f)]
+    if wrong:
+        raise ValueError(f"export of {name!r} doesn't match its schema: {', '.join(wrong)}")
+
+
 def _locate(spark: SparkSession, path: str, name: str, fmt: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -85,19 +100,12 @@ class Telemetry:
         return self._frames[key]
 
     def shared(self, key, build) -> DataFrame:
-        """A derived frame built once and cached for this run (see `unpersist`)."""
+        """A derived frame, built once for this run; its rows aren't cached, so later runs read new files."""
         k = ("shared", key)
         if k not in self._frames:
-            self._frames[k] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            self._frames[k] = build()
         return self._frames[k]
 
-    def unpersist(self) -> None:
-        """Drop the cached derived frames of this run."""
-        for k, df in list(self._frames.items()):
-            if k[0] == "shared":
-                df.unpersist()
-                del self._frames[k]
-
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.DDL:
             return self.table(name)

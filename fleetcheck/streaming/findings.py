@@ -47,7 +47,6 @@ def start_findings(spark: SparkSession, source_dir: str, table_dir: str, checkpo
         snaps = s.read.parquet(os.path.join(stage, "snapshots"))
         t = _Batch(s, source_dir, snaps)
         merge_by_snapshot(s, run_checks(t, cfg), table_dir, os.path.join(stage, "merge"))
-        t.unpersist()
         remove_own_folder(s, stage)
 
     writer = (touched_snapshots(spark, source_dir).writeStream.foreachBatch(reaudit)

@@ -181,9 +181,9 @@ def test_xml_evidence_holds_the_same_rows_as_the_json_evidence(spark, path):
     key = "compat_level_mismatch"
     v = RULES_BY_KEY[key].violations(load_tables(spark, path), AuditConfig())
     as_json = {(r.instance_id, r.snapshot_ts): r.evidence
-               for r in nest_evidence(evidence_rows(key, v), 100).collect()}
+               for r in nest_evidence(evidence_rows(key, v)).collect()}
     as_xml = {(r.instance_id, r.snapshot_ts): r.evidence_xml
-              for r in evidence_xml(key, v, 100).collect()}
+              for r in evidence_xml(key, v).collect()}
     assert set(as_xml) == set(as_json) and len(as_xml) > 0
     for k, doc in as_xml.items():
         root = ET.fromstring(doc)
@@ -191,4 +191,43 @@ def test_xml_evidence_holds_the_same_rows_as_the_json_evidence(spark, path):
         from_xml = sorted(tuple((c.tag, c.text) for c in row) for row in root)
         from_json = sorted(tuple((f, None if x is None else str(x)) for f, x in row.items())
                            for row in json.loads(as_json[k]))
-        assert len(from_json) <= 100 and from_xml == from_json
+        assert from_xml == from_json
+
+
+def test_evidence_holds_every_violation(spark):
+    from fleetcheck.operators.grading import nest_evidence
+    import json
+    rows = spark.range(5000).selectExpr(
+        "1L as instance_id", "timestamp'2026-07-01' as snapshot_ts", "'large_heaps' as check_key",
+        "to_json(struct(id)) as row")
+    [finding] = nest_evidence(rows).collect()
+    assert sorted(r["id"] for r in json.loads(finding.evidence)) == list(range(5000))
+
+
+def test_a_second_audit_in_one_session_sees_new_files(spark, path, tmp_path):
+    import os
+    import shutil
+    folder = str(tmp_path / "export")
+    for name in os.listdir(path):
+        if name in ("instances.parquet", "configurations.parquet"):
+            os.makedirs(f"{folder}/{name}")
+            shutil.copyfile(f"{path}/{name}", f"{folder}/{name}/part-1.parquet")
+    def audited():
+        from fleetcheck.plans.audit import run_checks
+        return run_checks(load_tables(spark, folder), keys=["remote_dac_off"]).select(
+            "instance_id", "snapshot_ts").distinct().count()
+    before = audited()
+    later = spark.read.parquet(f"{path}/instances.parquet").selectExpr(
+        "* except (instance_id)", "instance_id + 7000000 as instance_id").select(
+        *spark.read.parquet(f"{path}/instances.parquet").columns)
+    later.write.mode("append").parquet(f"{folder}/instances.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert audited() == 2 * before
+
+
+def test_an_export_without_a_declared_column_is_refused(spark, path, tmp_path):
+    import pytest
+    from fleetcheck.sources.tables import read_table
+    spark.read.parquet(f"{path}/db_files.parquet").drop("size").write.parquet(str(tmp_path / "db_files.parquet"))
+    with pytest.raises(ValueError, match="size bigint"):
+        read_table(spark, str(tmp_path), "db_files")
