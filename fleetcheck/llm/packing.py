@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetcheck.llm.storage import keep
-from fleetcheck.llm.word_ids import WordEncoder
+from fleetcheck.llm.word_ids import word_encoder
 
 _PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 _SALTS = 64
@@ -148,7 +148,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetcheck.llm.storage import keep
-from fleetcheck.llm.word_ids import WordEncoder
+from fleetcheck.llm.word_ids import word_encoder
 
 LONGEST_CODE = 20
 STRIDE = 128
@@ -112,7 +112,7 @@ def _tokenise(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int) -> D
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, part = WordEncoder(definition.value), 0, TaskContext.get().partitionId()
+        encoder, before, part = word_encoder(definition.value), 0, TaskContext.get().partitionId()
         doc_ids, ids, size, id_type = [], [], 0, None
 
         def row() -> pa.RecordBatch:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,24 +23,38 @@ class WordEncoder:
     At most `remembered` words are held at a time.
     """
 
-    def __init__(self, definition: str, remembered: int = 500_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._remembered = remembered
         self._ids: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._marks = dict(zip(".,;:!?", self._encode(list(".,;:!?")), strict=True))
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, encoded as one text and cut after each token that ends a word."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
+        if len(ends) != len(words):  # lower case has split a word, or the vocabulary marks no ends
+            return self._encode(words)
+        return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)]
+
     def _learn(self, words: set[str]) -> None:
         # A mark after a letter is a token of its own, so "word," is "word" and ",".
         stems = {w: w[:-1] if w[-1:] in self._marks and w[-2:-1].isalpha() else w for w in words}
-        new = list({s for s in stems.values() if s not in self._ids})
-        self._ids.update(zip(new, self._encode(new), strict=True))
+        new = {s for s in stems.values() if s not in self._ids}
+        letters = [s for s in new if s.isalpha()]
+        others = [s for s in new if not s.isalpha()]
+        self._ids.update(zip(letters, self._encode_letters(letters), strict=True))
+        self._ids.update(zip(others, self._encode(others), strict=True))
         for word, stem in stems.items():
             if len(stem) < len(word):
                 self._ids[word] = self._ids[stem] + self._marks[word[-1]]
@@ -54,3 +69,9 @@ class WordEncoder:
             self._learn({w for w in words if w not in self._ids})
             ids = map(self._ids.__getitem__, words)
         return np.frombuffer(b"".join(ids), "<u4")
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process, so that a task starts with the words of those before it."""
+    return WordEncoder(definition)
