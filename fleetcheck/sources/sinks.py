@@ -1,77 +1,78 @@
-"""Writing audit results: findings and the four report result sets.
+"""Result tables on shared storage that hold the current rows of every snapshot.
 
-Tables are Parquet partitioned by snapshot date.  A rerun replaces only
-the snapshot dates it wrote (dynamic partition overwrite), so re-auditing a
-day's exports does not touch other days.
+Each run writes its rows to folders of its own, `<out>/<table>/run_id=<run>`,
+by snapshot date, and then lists its snapshots in `<out>/run_log`.  A snapshot's
+current rows are those of the last run that lists it, so a rerun replaces
+snapshots one by one, also those that have no rows now.  Written files never
+change: a run that stops early has no effect, and it is safe to start it again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-K = ["instance_id", "snapshot_ts"]
-RESULT_SETS = ["findings", "score", "failed", "passed", "errors"]
+from fleetcheck.sources.schemas import K
 
-
-def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write `df` under `path` by snapshot date, replacing only those dates."""
-    (df.withColumn("snapshot_date", F.to_date("snapshot_ts"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("snapshot_date").format(fmt).save(path))
-
-
-def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path).drop("snapshot_date")
+_LOG = "instance_id bigint, snapshot_ts timestamp_ntz, run_number bigint, run_id string"
 
 
 def output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for `job` under the session's shared checkpoint folder."""
-    import uuid
-
     from fleetcheck.session import ensure_checkpoint_dir
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created (never a caller's path)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def merge_by_snapshot(spark: SparkSession, updates: DataFrame, table_dir: str, stage_dir: str) -> None:
-    """Upsert `updates` into the date-partitioned table at `table_dir`, keyed by snapshot.
-
-    Every snapshot present in `updates` has its old rows replaced.  Only the
-    snapshot dates touched are rewritten: their surviving rows plus the
-    updates are staged under `stage_dir` (the input must not be the folder
-    being overwritten), then swapped in by dynamic partition overwrite.  A
-    repeated call with the same updates gives the same table.
-    """
-    updates.write.mode("overwrite").parquet(os.path.join(stage_dir, "updates"))
-    updates = spark.read.parquet(os.path.join(stage_dir, "updates"))
-    if path_exists(spark, table_dir):
-        dates = updates.select(F.to_date("snapshot_ts").alias("snapshot_date")).distinct()
-        old = (spark.read.parquet(table_dir).join(dates, "snapshot_date", "left_semi")
-               .drop("snapshot_date"))
-        merged = old.join(updates.select(*K).distinct(), K, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(os.path.join(stage_dir, "merged"))
-    write_partitioned(spark.read.parquet(os.path.join(stage_dir, "merged")), table_dir)
-    remove_own_folder(spark, stage_dir)
+def new_run() -> str:
+    """The id of a new run."""
+    return f"run-{uuid.uuid4().hex[:12]}"
+
+
+def write_rows(rows: DataFrame, out_dir: str, table: str, run_id: str) -> DataFrame:
+    """Write a run's rows of `table`, and return them as read from there."""
+    path = os.path.join(out_dir, table, f"run_id={run_id}")
+    (rows.withColumn("snapshot_date", F.to_date("snapshot_ts"))
+     .write.partitionBy("snapshot_date").parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def finish_run(snapshots: DataFrame, out_dir: str, run_id: str) -> None:
+    """Make the run's rows the current ones of these snapshots."""
+    last = _log(snapshots.sparkSession, out_dir).agg(F.max("run_number")).first()[0] or 0
+    (snapshots.select(*K, F.lit(last + 1).cast("bigint").alias("run_number"), F.lit(run_id).alias("run_id"))
+     .distinct().write.mode("append").parquet(os.path.join(out_dir, "run_log")))
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _log(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _read(spark, os.path.join(out_dir, "run_log"), _LOG)
+
+
+def current_rows(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """The current rows of `table`; a table without any rows is empty."""
+    latest = (_log(spark, out_dir).groupBy(*K).agg(F.max(F.struct("run_number", "run_id")).alias("last"))
+              .select(*K, "last.run_id"))
+    rows = _read(spark, os.path.join(out_dir, table), f"{schema}, run_id string")
+    return rows.join(latest, K + ["run_id"], "left_semi").select(*StructType.fromDDL(schema).names)
+
+
+def finished_rows(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """The rows of `table` from every run that was finished, replaced ones included."""
+    finished = _log(spark, out_dir).select("run_id").distinct()
+    rows = _read(spark, os.path.join(out_dir, table), f"{schema}, run_id string")
+    return rows.join(finished, "run_id", "left_semi").select(*StructType.fromDDL(schema).names)

@@ -5,21 +5,21 @@ snapshots received rows; those snapshots are re-audited from everything
 received so far and their findings replace the earlier ones.  No row is
 dropped for lateness: a plan row arriving days after its snapshot simply
 triggers a re-audit of that snapshot.  Replaying a batch after a restart
-re-audits the same snapshots and rewrites the same rows.
+re-audits the same snapshots and replaces their rows.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetcheck.config import AuditConfig
 from fleetcheck.plans.audit import run_checks
-from fleetcheck.plans.results import _Batch
+from fleetcheck.plans.results import SnapshotBatch, result_table
 from fleetcheck.sources import schemas
-from fleetcheck.sources.sinks import merge_by_snapshot, read_partitioned, remove_own_folder
+from fleetcheck.sources.sinks import finish_run, new_run, write_rows
 
 K = schemas.K
 
@@ -36,18 +36,16 @@ def touched_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def start_findings(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                   cfg: AuditConfig | None = None, available_now: bool = True):
+                   cfg: AuditConfig | None = None, available_now: bool = True,
+                   checks: Iterable[str] | None = None):
     """Start the stream keeping `table_dir` equal to the audit of all rows received."""
 
     def reaudit(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        snaps = batch.select(*K).distinct()
-        stage = os.path.join(checkpoint_dir, "_merge", str(batch_id))
-        snaps.write.mode("overwrite").parquet(os.path.join(stage, "snapshots"))
-        snaps = s.read.parquet(os.path.join(stage, "snapshots"))
-        t = _Batch(s, source_dir, snaps)
-        merge_by_snapshot(s, run_checks(t, cfg), table_dir, os.path.join(stage, "merge"))
-        remove_own_folder(s, stage)
+        run_id = new_run()
+        due = write_rows(batch.select(*K).distinct(), table_dir, "touched_snapshots", run_id)
+        findings = run_checks(SnapshotBatch(batch.sparkSession, source_dir, due), cfg, checks)
+        write_rows(findings, table_dir, "findings", run_id)
+        finish_run(due, table_dir, run_id)
 
     writer = (touched_snapshots(spark, source_dir).writeStream.foreachBatch(reaudit)
               .option("checkpointLocation", os.path.join(checkpoint_dir, "stream")))
@@ -56,4 +54,4 @@ def start_findings(spark: SparkSession, source_dir: str, table_dir: str, checkpo
 
 
 def findings_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_partitioned(spark, table_dir)
+    return result_table(spark, table_dir, "findings")

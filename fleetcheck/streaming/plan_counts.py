@@ -10,8 +10,8 @@ executor disk, checkpointed with the stream) unless the session names
 another provider.  State is split by `spark.sql.shuffle.partitions` as set
 when the stream first starts and keeps that split across restarts, so set
 it for the expected volume before the first start.  Updated counts are
-upserted into a date-partitioned table; replaying a micro-batch after a
-restart rewrites the same rows, so results never double.
+written as each snapshot's current row; replaying a micro-batch after a
+restart replaces that row, so results never double.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetcheck.functions.showplan import PLAN_PATTERNS
 from fleetcheck.operators.plan_cache import plan_flags_per_row
 from fleetcheck.sources import schemas
-from fleetcheck.sources.sinks import merge_by_snapshot, path_exists, read_partitioned
+from fleetcheck.sources.sinks import current_rows, finish_run, new_run, write_rows
 
 K = schemas.K
 CHECKS = list(PLAN_PATTERNS)
@@ -57,8 +57,8 @@ def start_plan_counts(spark: SparkSession, source_dir: str, table_dir: str, chec
     counts = plan_count_stream(reader.parquet(source_dir))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        stage = os.path.join(checkpoint_dir, "_merge", str(batch_id))
-        merge_by_snapshot(batch.sparkSession, batch, table_dir, stage)
+        run_id = new_run()
+        finish_run(write_rows(batch, table_dir, "plan_counts", run_id), table_dir, run_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", os.path.join(checkpoint_dir, "stream")))
@@ -68,10 +68,8 @@ def start_plan_counts(spark: SparkSession, source_dir: str, table_dir: str, chec
 
 def plan_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The counts table as (K, check_key, plan_count) rows with plan_count > 0."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], "instance_id bigint, snapshot_ts timestamp_ntz, "
-                                         "check_key string, plan_count bigint")
-    wide = read_partitioned(spark, table_dir)
+    columns = ", ".join(f"{c} bigint" for c in CHECKS)
+    wide = current_rows(spark, table_dir, "plan_counts", f"instance_id bigint, snapshot_ts timestamp_ntz, {columns}")
     pairs = F.array(*[F.struct(F.lit(c).alias("check_key"), F.col(c).cast("bigint").alias("plan_count"))
                       for c in CHECKS])
     return (wide.select(*K, F.inline(pairs)).filter(F.col("plan_count") > 0))
