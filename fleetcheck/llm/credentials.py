@@ -56,15 +56,22 @@ def guess_bits(value: str, ranks: dict[str, int]) -> float:
                    if re.search(pattern, value))
     each = math.log2(alphabet or 1)
     spans: dict[int, list[tuple[int, float]]] = {}
+    # Long walks and repetitions are taken up near their start alone, so that a very long value has few spans.
+    walk = repeated = repeated_until = 0
     for start in range(n):
         if date := _DATE.match(value, start):
             spans.setdefault(date.end(), []).append((start, 15.0 if len(date[0]) > 4 else 7.0))
+        if start and lower[start - 1:start + 1] not in _WALKS:
+            walk = start
         end = start + 1
-        while end < n and lower[end - 1:end + 1] in _WALKS:
+        while start - walk < _LONGEST_WORD and end < n and lower[end - 1:end + 1] in _WALKS:
             end += 1
             if end - start > 2:
                 spans.setdefault(end, []).append((start, 7 + math.log2(end - start)))
-        if (repeat := _REPEAT.match(value, start)) and len(repeat[0]) > 2:
+        if start >= repeated_until:
+            repeated = start
+        if start - repeated < _LONGEST_WORD and (repeat := _REPEAT.match(value, start)) and len(repeat[0]) > 2:
+            repeated_until = max(repeated_until, repeat.end())
             once = min(len(repeat[1]) * each, guess_bits(repeat[1], ranks) if len(repeat[1]) > 1 else each)
             spans.setdefault(repeat.end(), []).append((start, once + math.log2(len(repeat[0]) / len(repeat[1]))))
     best = [0.0] * (n + 1)

@@ -132,3 +132,10 @@ def test_empty_tables(spark, docs):
     assert credentials.find_secrets(none, tokenizer_file()).count() == 0
     assert vector_search.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert decontamination.contamination(docs, spark.createDataFrame([], "item_id long, text string")).where("n_hit > 0").count() == 0
+
+
+def test_very_long_values_are_weighed_in_linear_time():
+    from fleetcheck.llm.credentials import guess_bits
+    # Values made up for the test; comparing all spans of these would take hours.
+    assert guess_bits("ab" * 100_000, {}) < 45
+    assert guess_bits("a" * 200_000, {}) < 45
