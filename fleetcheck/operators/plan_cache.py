@@ -80,14 +80,6 @@ def plans_check(counts: DataFrame, check: str) -> DataFrame:
             .select(*K, F.col(check).cast("bigint").alias("plan_count")))
 
 
-def plan_check_query(check: str):
-    def run(cached_plans: DataFrame) -> DataFrame:
-        return plans_check(plan_counts(cached_plans), check)
-    run.__name__ = check
-    run.__doc__ = f"Plans per snapshot matching the `{check}` pattern."
-    return run
-
-
 def plan_reuse_growth(cached_plans: DataFrame) -> DataFrame:
     """Growth of each plan's use count since the instance's previous snapshot."""
     plans = (cached_plans.select(*K, "plan_handle", "usecounts")

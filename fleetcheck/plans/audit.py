@@ -223,10 +223,6 @@ def select_rules(keys: Iterable[str] | None = None) -> list[Rule]:
     return [r for r in RULES if r.key in wanted]
 
 
-def rule_violations(t, rule: Rule, cfg: AuditConfig) -> DataFrame:
-    return rule.violations(t, cfg)
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All parts as one frame.
 
