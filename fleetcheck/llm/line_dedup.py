@@ -8,34 +8,69 @@ from pyspark.sql import functions as F
 from fleetcheck.llm.components import connected_components
 from fleetcheck.llm.storage import keep
 
-#: At each word, the characters from its start on.
-_SHINGLES = r"(?=(.{1,%d}))\S+\s*"
 _BANDS = 5
 _BAND_ROWS = 2
+#: Shingles are cut from pieces of a line that start so many characters apart: reaching a character
+#: takes time in proportion to its place, which would add up in very long lines.
+_STRIDE = 32
 
 
-def _shingle_hashes(line: Column, length: int) -> Column:
-    """Hashes of the different shingles of a line: `length` characters from the start of each word."""
-    shingles = F.regexp_extract_all(F.trim(F.lower(line)), F.lit(_SHINGLES % length), 1)
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+def _plain(line: str | Column) -> Column:
+    """A line as it is compared: in lower case, without spaces around it."""
+    return F.trim(F.lower(line))
 
 
-def _band_keys(hashes: Column) -> Column:
-    """A key for each band: the hash of the smallest shingle hashes under the band's own orders."""
-    def smallest(order: int) -> Column:
-        # Flipping fixed random bits puts the hashes in another order.
-        flips = (order + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(flips))))
+def _long_enough(line: str, least_words: int) -> Column:
+    return F.size(F.split(F.trim(line), r"\s+", least_words)) >= least_words
 
-    return F.array(*(F.xxhash64(F.lit(band), *(smallest(band * _BAND_ROWS + row) for row in range(_BAND_ROWS)))
-                     for band in range(_BANDS)))
+
+def _pieces(line: Column, length: int) -> Column:
+    """Overlapping pieces of a line, so that each run of `length` characters lies in exactly one of them."""
+    longest = length + _STRIDE - 1
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{length},{longest}}})).{{1,{_STRIDE}}}"), 1)
+
+
+def _shingles(line: Column, length: int) -> Column:
+    """The different shingles of a line: `length` characters from every character on."""
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{length}}}))."), 1))
+
+
+def _banded(lines: DataFrame, length: int) -> DataFrame:
+    """Rows (line_key, band) with each band's key: the hash of the smallest shingle hashes under the band's own orders.
+
+    A row for each shingle and an aggregate take far less time than functions over arrays.
+    """
+    pieces = lines.select("line_key", F.explode(_pieces(_plain("line"), length)).alias("piece"))
+    starts = F.sequence(F.lit(1), F.length("piece") - (length - 1))
+    shingles = pieces.select("line_key", "piece", F.explode(starts).alias("at")).select(
+        "line_key", F.xxhash64(F.substring("piece", F.col("at"), F.lit(length))).alias("hash"))
+    # Flipping fixed random bits puts the hashes in another order.
+    flips = [(order + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for order in range(_BANDS * _BAND_ROWS)]
+    smallest = shingles.groupBy("line_key").agg(
+        *(F.min(F.col("hash").bitwiseXOR(F.lit(bits))).alias(f"order_{i}") for i, bits in enumerate(flips)))
+    keys = (F.xxhash64(F.lit(band), *(f"order_{band * _BAND_ROWS + row}" for row in range(_BAND_ROWS)))
+            for band in range(_BANDS))
+    return smallest.select("line_key", F.explode(F.array(*keys)).alias("band"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """A row for each line: its document, its place, its text and a 64-bit key of the text in lower case."""
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n"))).select(
         "doc_id", "text_key", F.col("pos").alias("line_no"), F.col("col").alias("line"),
-        F.xxhash64(F.trim(F.lower("col"))).alias("line_key")).where(F.length("line") > 0)
+        F.xxhash64(_plain("col")).alias("line_key")).where(F.length("line") > 0)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """The pairs (a, b) of line keys whose lines have at least this Jaccard similarity."""
+    of_a, of_b = (texts.select(F.col("line_key").alias(c), F.col("line").alias(f"of_{c}"), F.col("n").alias(f"n_{c}"))
+                  for c in ("a", "b"))
+    # Sets whose sizes differ by more than this can't be similar enough.
+    near = keep(pairs.join(of_a, "a")).join(of_b, "b").where(
+        F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
+    shared = F.size(F.array_intersect(_shingles(F.col("of_a"), shingle), _shingles(F.col("of_b"), shingle)))
+    # A filter on the sets would compute them again, so they are counted and written first.
+    counted = keep(near.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), shared.alias("shared")))
+    return counted.where(F.col("shared") >= similarity * (F.col("n") - F.col("shared"))).select("a", "b")
 
 
 def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, least_words: int = 5) -> DataFrame:
@@ -44,24 +79,20 @@ def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, leas
     Lines that share a band's key meet in a bucket, and each is compared with
     the bucket's first and last line. The comparison uses the whole sets.
     """
-    hashes = _lines(docs).select("line_key", _shingle_hashes(F.col("line"), shingle).alias("hashes"))
-    # A filter on the hashes would compute them twice, below and above it.
-    bands = F.when(F.size("hashes") >= least_words, _band_keys(F.col("hashes")))
-    banded = keep(hashes.select("line_key", F.explode(bands).alias("band")))
+    lines = _lines(docs).where(_long_enough("line", least_words))
+    banded = keep(_banded(lines, shingle))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     # Joins with a written table can be split where one key has very many rows.
-    buckets = keep(banded.groupBy("band").agg(
-        F.min("line_key").alias("first"), F.max("line_key").alias("last")).where("first < last"))
-    pairs = keep(banded.join(buckets, "band").select(
-        F.col("line_key").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    buckets = keep(banded.join(keep(shared), "band"))
+    texts = keep(lines.select("line_key", "line").join(
+        keep(buckets.select("line_key").distinct()), "line_key", "left_semi").groupBy("line_key").agg(
+        _plain(F.first("line")).alias("line")).select(
+        "line_key", "line", F.size(_shingles(F.col("line"), shingle)).alias("n")))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    sets = keep(_lines(docs).select("line_key", "line").join(wanted, "line_key", "left_semi").groupBy("line_key").agg(
-        F.first("line").alias("line")).select("line_key", _shingle_hashes(F.col("line"), shingle).alias("hashes")))
-    both = pairs.join(sets.select(F.col("line_key").alias("a"), F.col("hashes").alias("of_a")), "a").join(
-        sets.select(F.col("line_key").alias("b"), F.col("hashes").alias("of_b")), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    ends = keep(buckets.groupBy("band").agg(F.array(F.min("line_key"), F.max("line_key")).alias("ends")))
+    pairs = keep(buckets.join(ends, "band").select("line_key", F.explode("ends").alias("end")).where(
+        "line_key <> end").select(F.least("line_key", "end").alias("a"), F.greatest("line_key", "end").alias("b")).distinct())
+    return _similar(pairs, texts, similarity, shingle)
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 12,
@@ -75,7 +106,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: in
     row with an empty text; a null text stays null. Rows with the same id and
     text count as one document and keep the same lines.
     """
-    places = keep(_lines(docs).where(F.size(F.split(F.trim("line"), r"\s+", least_words)) >= least_words).select(
+    places = keep(_lines(docs).where(_long_enough("line", least_words)).select(
         "line_key", "doc_id", "text_key", "line_no"))
     roots = connected_components(line_links(docs, similarity, shingle, least_words))
     groups = keep(places.join(roots, F.col("line_key") == F.col("node"), "left").select(

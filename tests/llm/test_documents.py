@@ -76,6 +76,16 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert found == {1: f"{line}\nshort line", 2: f"{other}\nshort line", 3: "", 4: None, 5: ""}
 
 
+def kept_lines(spark, lines):
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    return {r.doc_id for r in line_dedup.without_repeated_lines(table).collect() if r.text}
+
+
+def test_lines_that_differ_inside_long_words_stay(spark):
+    link = "See the full yearly report here: https://www.example.com/"
+    assert kept_lines(spark, [link + "storms-on-the-north-coast", link + "bread-prices-in-spring"]) == {0, 1}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(0, 0.1, 8)]) for i in range(300)]
