@@ -20,8 +20,8 @@ def _plain(line: str | Column) -> Column:
     return F.trim(F.lower(line))
 
 
-def _long_enough(line: str, least_words: int) -> Column:
-    return F.size(F.split(F.trim(line), r"\s+", least_words)) >= least_words
+def _long_enough(line: str, least_chars: int) -> Column:
+    return F.length(_plain(line)) >= least_chars
 
 
 def _pieces(line: Column, length: int) -> Column:
@@ -73,13 +73,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int
     return counted.where(F.col("shared") >= similarity * (F.col("n") - F.col("shared"))).select("a", "b")
 
 
-def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, least_words: int = 5) -> DataFrame:
+def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, least_chars: int = 16) -> DataFrame:
     """Links (a, b) between the keys of different lines whose shingle sets have at least this Jaccard similarity.
 
     Lines that share a band's key meet in a bucket, and each is compared with
     the bucket's first and last line. The comparison uses the whole sets.
     """
-    lines = _lines(docs).where(_long_enough("line", least_words))
+    lines = _lines(docs).where(_long_enough("line", least_chars))
     banded = keep(_banded(lines, shingle))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     # Joins with a written table can be split where one key has very many rows.
@@ -96,19 +96,19 @@ def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, leas
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 12,
-                           least_words: int = 5) -> DataFrame:
+                           least_chars: int = 16) -> DataFrame:
     """The documents without lines that repeat an earlier line exactly or nearly.
 
     Of each group of similar lines the first stays, in the order of doc_id, a
-    hash of the text, and the line's place. Lines with fewer than `least_words`
-    different words always stay. All columns are kept; `n_chars`, if there is
+    hash of the text, and the line's place. Lines with fewer than `least_chars`
+    characters always stay, in any script. All columns are kept; `n_chars`, if there is
     one, is set to the new length. A document whose every line goes keeps its
     row with an empty text; a null text stays null. Rows with the same id and
     text count as one document and keep the same lines.
     """
-    places = keep(_lines(docs).where(_long_enough("line", least_words)).select(
+    places = keep(_lines(docs).where(_long_enough("line", least_chars)).select(
         "line_key", "doc_id", "text_key", "line_no"))
-    roots = connected_components(line_links(docs, similarity, shingle, least_words))
+    roots = connected_components(line_links(docs, similarity, shingle, least_chars))
     groups = keep(places.join(roots, F.col("line_key") == F.col("node"), "left").select(
         F.coalesce("root", "line_key").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("place")))
     firsts = keep(groups.groupBy("group").agg(

@@ -86,6 +86,12 @@ def test_lines_that_differ_inside_long_words_stay(spark):
     assert kept_lines(spark, [link + "storms-on-the-north-coast", link + "bread-prices-in-spring"]) == {0, 1}
 
 
+def test_repeated_lines_without_spaces_go(spark):
+    # A paragraph made up for the test.
+    line = "".join(chr(0x4E00 + random.Random(7).randrange(5000) + i) for i in range(200))
+    assert kept_lines(spark, [line, line, line[:150] + "\u4e00" + line[151:], line[::-1], "short line", "short line"]) == {0, 3, 4, 5}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(0, 0.1, 8)]) for i in range(300)]
