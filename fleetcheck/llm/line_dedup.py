@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +78,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int
 def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, least_chars: int = 16) -> DataFrame:
     """Links (a, b) between the keys of different lines whose shingle sets have at least this Jaccard similarity.
 
-    Lines that share a band's key meet in a bucket, and each is compared with
-    the bucket's first and last line. The comparison uses the whole sets.
+    Lines that share a band's key meet in a bucket. Some of them represent the
+    bucket, and all its lines are compared with these, by their whole sets. Lines
+    that match none choose new representatives, four times as many each time,
+    until every line has matched or has been a representative itself.
     """
     lines = _lines(docs).where(_long_enough("line", least_chars))
     banded = keep(_banded(lines, shingle))
@@ -89,10 +93,19 @@ def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, leas
         _plain(F.first("line")).alias("line")).select(
         "line_key", "line", F.size(_shingles(F.col("line"), shingle)).alias("n")))
 
-    ends = keep(buckets.groupBy("band").agg(F.array(F.min("line_key"), F.max("line_key")).alias("ends")))
-    pairs = keep(buckets.join(ends, "band").select("line_key", F.explode("ends").alias("end")).where(
-        "line_key <> end").select(F.least("line_key", "end").alias("a"), F.greatest("line_key", "end").alias("b")).distinct())
-    return _similar(pairs, texts, similarity, shingle)
+    links, unmatched, n = [], buckets, 2
+    while not links or not unmatched.isEmpty():
+        group = F.pmod(F.xxhash64("line_key", F.lit(n)), F.lit(n))
+        chosen = keep(unmatched.groupBy("band", group.alias("group")).agg(F.min("line_key").alias("chosen")).drop("group"))
+        pairs = keep(buckets.join(chosen, "band").where("line_key <> chosen").select(
+            F.least("line_key", "chosen").alias("a"), F.greatest("line_key", "chosen").alias("b")).distinct())
+        found = _similar(pairs, texts, similarity, shingle)
+        links.append(found)
+        either = found.union(found.select("b", "a")).toDF("chosen", "line_key")
+        settled = chosen.join(either, "chosen").select("band", "line_key").union(chosen)
+        unmatched = keep(unmatched.join(settled.toDF("band", "line_key"), ["band", "line_key"], "left_anti"))
+        n *= 4
+    return reduce(DataFrame.union, links)
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 12,

@@ -92,6 +92,12 @@ def test_repeated_lines_without_spaces_go(spark):
     assert kept_lines(spark, [line, line, line[:150] + "\u4e00" + line[151:], line[::-1], "short line", "short line"]) == {0, 3, 4, 5}
 
 
+def test_near_copies_in_crowded_buckets_go(spark):
+    rng = random.Random(11)
+    lines = [f"{passage} {sentence(rng, 12)}" for passage in [sentence(rng, 28) for _ in range(6)] for _ in range(40)]
+    assert kept_lines(spark, lines + [line[:-1] + "x" for line in lines]) == set(range(240))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(0, 0.1, 8)]) for i in range(300)]
