@@ -15,10 +15,14 @@ _ASSIGNED = re.compile(
     re.IGNORECASE | re.ASCII)
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-#: A credential's name, what joins it to a value, and the value.
+#: A credential's name, what joins it to a value, and the value. The name may end a longer one, as in db_password
+#: or dbPassword; the short names need a border before them, because they also end common words.
 _CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?"""
-    r"""|login)["']?\s{0,4}(?::=|=>|[:=]|\bis\b)\s{0,4}["'`]?([^\s"'`<>,;]{8,})""", re.IGNORECASE | re.ASCII)
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?"""
+    r"""|(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))(?:pass|login))["']?\s{0,4}(?::=|=>|[:=]|\bis\b)\s{0,4}["'`]?"""
+    r"""([^\s"'`<>,;]{8,})""", re.IGNORECASE | re.ASCII)
+#: What may follow a value without being part of it: closing brackets, and further fields of a web address.
+_AFTER = re.compile(r"[)\]}]*(?:&[\w.-]+=.*)?", re.ASCII)
 
 _DATE = re.compile(
     r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
@@ -92,8 +96,8 @@ def secret_spans(text: str | None, ranks: dict[str, int], least_bits: float) ->
 
     `assign` is a value of 8 or more characters assigned to a credential's name,
     `access` an access key of 16 or more, `hex` 32 or more hexadecimal digits,
-    and `strong` a value in a credential context outside of those that takes at
-    least `least_bits` bits to guess.
+    and `strong` a value in a credential context that none of those covers whole
+    and that takes at least `least_bits` bits to guess.
     """
     text = text or ""
     found = [("assign", *m.span()) for m in _ASSIGNED.finditer(text) if len(m[2]) >= 8]
@@ -101,7 +105,7 @@ def secret_spans(text: str | None, ranks: dict[str, int], least_bits: float) ->
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
-        known = any(a < end and start < b for _, a, b in found)
+        known = any(a <= start < b and (b >= end or _AFTER.fullmatch(text, b, end)) for _, a, b in found)
         if not known and guess_bits(text[start:end], ranks) >= least_bits:
             found.append(("strong", start, end))
     kinds = ("assign", "access", "hex", "strong")

@@ -121,6 +121,21 @@ def test_secrets_by_pattern_and_by_guess_cost():
     assert credentials.guess_bits("qwertyuiop", ranks) < credentials.guess_bits("qjzwyxuvkp", ranks)
 
 
+def test_secrets_behind_longer_names_and_past_known_parts():
+    ranks = credentials.word_ranks(tokenizer_file())
+
+    def found(text):
+        return [(kind, text[a:b]) for kind, a, b in credentials.secret_spans(text, ranks, 45.0)]
+
+    # Credentials made up for the test.
+    for name in ("DB_PASSWORD=", "mysql_pwd: ", "dbPass = ", "user_login="):
+        assert found(f"{name}x8Kq!2vPz7Lm") == [("strong", "x8Kq!2vPz7Lm")]
+    assert found("password=correctHorse9!Zx#kQ2") == [
+        ("assign", "password=correctHorse9"), ("strong", "correctHorse9!Zx#kQ2")]
+    assert found("(/a?token=x8Kq2vPz7Lm&page=2)") == [("assign", "token=x8Kq2vPz7Lm")]
+    assert found("compass: x8Kq!2vPz7Lm") == []
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><title>T</title><body><nav>Menu</nav><article><h1>A &amp; B</h1><p>One <b>two<br>three<p>Four</p>"
             "<div class='comments'>I agree with every word</div></article><footer>End</footer>")
