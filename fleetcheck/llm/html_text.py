@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,12 @@ _FRAME_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie "
     "cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Of these, the ones whose articles aren't the page's own: reader comments, teasers and the like.
+_OTHER_TEXTS = _FRAME_TAGS - {"form"} | frozenset(
+    "ad ads advert adverts advertisement comment comments complementary disqus footer menu nav navbar navigation promo "
+    "promoted related replies sidebar sponsor sponsored widget".split())
+#: Names that tell how a page is laid out, such as has-sidebar, and not what an element holds.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -45,11 +52,16 @@ def text_blocks(page: str | None) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space made single spaces.
 
     Inline elements and line breaks don't end a block. Unclosed elements end
-    with the element around them. Blocks without text are left out.
+    with the element around them. Blocks without text are left out. A form that
+    holds most of the page's words is no frame, nor is what surrounds the main
+    element or the page's own article.
     """
     page = page or ""
     blocks: list[Block] = []
-    around: list[tuple[str, bool, bool]] = []  # (tag, in an article, in a frame)
+    # (tag, in an article, in a frame, in a frame with texts of others, number of the form)
+    around: list[tuple[str, bool, bool, bool, int]] = []
+    outside = ("", False, False, False, 0)
+    forms, in_forms = 0, []
     words: list[str] = []
     linked, in_link, heading, at = 0, False, False, 0
     parts: list[str] = []
@@ -62,7 +74,8 @@ def text_blocks(page: str | None) -> list[Block]:
         nonlocal linked, in_link
         words[:] = html.unescape("".join(parts)).split()
         if words:
-            _, article, frame = around[-1] if around else ("", False, False)
+            _, article, frame, _, form = around[-1] if around else outside
+            in_forms.append(form)
             blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), heading, article, frame))
         parts.clear()
         linked, in_link = 0, False
@@ -86,14 +99,26 @@ def text_blocks(page: str | None) -> list[Block]:
             if open_at is not None:
                 del around[open_at:]
         elif name not in _VOID and not tag[4].endswith("/"):
-            _, article, frame = around[-1] if around else ("", False, False)
-            names = set(re.split(r"[^a-z]+", " ".join(_NAMES.findall(tag[4])).lower()))
+            _, article, frame, others, form = around[-1] if around else outside
+            names = set(re.split(r"[^a-z]+", _LAYOUT.sub(" ", " ".join(_NAMES.findall(tag[4]))).lower()))
+            if name in ("html", "body"):
+                names = set()
+            if name == "main" or name == "article" and not article and not others:
+                frame, others, form = False, False, 0
+            if name == "form":
+                forms += 1
+                form = forms
             # An article's own header holds its title.
-            frame = frame or name in _FRAME_TAGS and not (name == "header" and article) or bool(names & _FRAME_NAMES)
-            around.append((name, article or name in ("article", "main"), frame))
+            marks = names & _FRAME_NAMES | ({name} & _FRAME_TAGS - {"form"} if not (name == "header" and article) else set())
+            around.append((name, article or name in ("article", "main"), frame or bool(marks),
+                           others or bool(marks & _OTHER_TEXTS), form))
     linked += add(page[at:])
     close()
-    return blocks
+    in_form = Counter()
+    for block, form in zip(blocks, in_forms, strict=True):
+        in_form[form] += block.words
+    small = {form for form, n in in_form.items() if form and 2 * n <= in_form.total()}
+    return [b._replace(in_frame=b.in_frame or form in small) for b, form in zip(blocks, in_forms, strict=True)]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
@@ -134,6 +159,12 @@ LABELLED_PAGES = [
      "<p>From the mill a path leads through the wood, past three farms, and down to the station.</p><p>Rest.</p><p>The "
      "last train leaves at nine.</p></article><footer>Printed in the valley<p>Letters are welcome</footer>",
      "00011111111111100"),
+    ("<body class='blog has-sidebar'><div><a href=/>All posts</a></div><article><p>The first swallows came back to the barn "
+     "on Tuesday, ten days earlier than last year.</p><p>They will stay until the nights turn cold in September.</p>"
+     "</article><div class=sidebar>Older posts about birds, barns and the weather of the valley</div></body>", "0110"),
+    ("<form action=/page.aspx><div><a href=/>Start</a> | <a href=/news>News</a></div><div>The bridge over the mill stream "
+     "is closed to lorries while its two middle arches are repaired.</div><div>Cars may cross at walking pace between six "
+     "in the morning and ten at night.</div><div>Imprint</div></form>", "0110"),
 ]
 
 

@@ -144,6 +144,19 @@ def test_main_text_of_pages(spark):
     assert found == {1: ("A & B\nOne two three\nFour", 24), None: ("", 0), 2: ("", 0)}
 
 
+def test_page_wide_frame_words_and_forms_keep_the_text():
+    tree = html_text.trained_tree()
+    text = ("The council will plant forty lime trees along the river before the end of the winter.",
+            "Residents can choose the places for ten more at the town hall until the first of March.")
+    divs = f"<nav><a href=/>Home</a></nav><div>{text[0]}</div><div>{text[1]}</div><footer>Imprint</footer>"
+    article = f"<nav><a href=/>Home</a></nav><article><p>{text[0]}</p><p>{text[1]}</p></article><footer>Imprint</footer>"
+    comments = "<div class=comments><article><p>I would rather have had some more oaks than limes</p></article></div>"
+    for inner in (divs, article, article + comments):
+        for page in (f"<body class='has-sidebar'>{inner}</body>", f"<body class='sidebar'>{inner}</body>",
+                     f"<body><form action=/a.aspx>{inner}</form></body>", f"<body><div class='no-sidebar'>{inner}</div></body>"):
+            assert html_text.main_text(page, tree) == "\n".join(text)
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     rng = random.Random(9)
     words = {"en": "the and of that with house water stone".split(), "de": "der und das nicht haus wasser stein auch".split()}
