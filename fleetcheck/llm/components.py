@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcheck.llm.storage import keep
+from fleetcheck.llm.storage import keep, settled
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return pairs.where("a <> b").distinct()
 
 
+@settled
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of `edges(a, b)`; root is its component's smallest node.
 

@@ -12,10 +12,13 @@ from fleetcheck.llm import (
     language,
     line_dedup,
     packing,
+    phrases,
     quality,
+    similar_sets,
     simhash,
     storage,
     token_files,
+    vector_codes,
     vector_search,
 )
 from fleetcheck.llm.labels import held_out
@@ -94,3 +97,18 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without lines that repeat an earlier line exactly or nearly."""
     return line_dedup.without_repeated_lines(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def short_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four codebook entries, and what the code leaves out."""
+    return vector_codes.vector_codes(_table(spark, folder, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that share 90 % of their word triples."""
+    return similar_sets.similar_documents(_table(spark, folder, "documents"))

@@ -4,9 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import cache, wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
+P = ParamSpec("P")
+#: Tables written by each function that is still running and deletes its own; see `settled`.
+_written: list[list[str]] = []
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="fleetcheck-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's `spark.checkpoint.dir`.
@@ -18,8 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fleetcheck-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        folder = _local_folder()
     return folder.rstrip("/")
 
 
@@ -42,4 +53,28 @@ def keep(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession)
     df.write.mode("overwrite").parquet(path)
+    if _written:
+        _written[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """The function with its result kept, and all tables deleted that were kept on the way."""
+    @wraps(function)
+    def settle(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        _written.append([])
+        try:
+            result = function(*args, **kwargs)
+            path = new_folder(result.sparkSession)
+            result.write.mode("overwrite").parquet(path)
+        finally:
+            passing = _written.pop()
+        spark = result.sparkSession
+        for table in passing:
+            hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+            hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        if _written:
+            _written[-1].append(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return settle
