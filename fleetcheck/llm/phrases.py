@@ -21,9 +21,12 @@ _PLAIN = bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" ")
 _BLOCK_BYTES = 16_000_000
 #: Size of the bit filter that tells which phrases may be frequent.
 _FILTER_BITS = 24
-#: Long counters are split by the next word: that of the empty prefix holds every word there is.
-_PARTS_OF_ALL_WORDS, _PARTS = 1024, 16
-_STRIPE = "lang string, prefix string, part int, next array<string>, n array<long>"
+#: Counters of common prefixes are split by the next word: that of the empty prefix holds every word there is.
+_PARTS = 256
+#: Words that make up over this share of a language are common, so there are less than 10,000 of them.
+_COMMON = 0.0001
+#: `next` holds the next words, joined by spaces.
+_STRIPE = "lang string, prefix string, part int, next string, n array<int>"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -54,10 +57,10 @@ def _numbered(data: bytes) -> tuple[pa.Array, np.ndarray]:
     return words, np.where(pc.equal(words, "\n").to_numpy(zero_copy_only=False)[places], -1, places)
 
 
-def _stripes(lang: str, words: pa.Array, hashes: np.ndarray, prefix: list[np.ndarray], following: np.ndarray,
-             counts: np.ndarray) -> pa.RecordBatch:
+def _stripes(lang: str, words: pa.Array, hashes: np.ndarray, common: np.ndarray, prefix: list[np.ndarray],
+             following: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Counters of next words, one row for each prefix and part; the prefixes come in sorted order."""
-    part = hashes[following] % (_PARTS if prefix else _PARTS_OF_ALL_WORDS)
+    part = np.where(np.logical_and.reduce([common[word] for word in prefix], initial=True), hashes[following] % _PARTS, 0)
     new = np.zeros(len(following), bool)
     for column in prefix:
         new[1:] |= column[1:] != column[:-1]
@@ -70,20 +73,23 @@ def _stripes(lang: str, words: pa.Array, hashes: np.ndarray, prefix: list[np.nda
     joined = pc.binary_join_element_wise(*texts, " ") if texts else pa.array([""] * len(rows))
     return pa.RecordBatch.from_arrays([
         pa.array([lang] * len(rows), pa.string()), joined, pa.array(part[starts], pa.int32()),
-        pa.ListArray.from_arrays(offsets, words.take(pa.array(following[order]))),
-        pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int64()))],
+        pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(pa.array(following[order]))), " "),
+        pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32()))],
         names=["lang", "prefix", "part", "next", "n"])
 
 
-def count_block(lang: str, data: bytes, shortest: int, longest: int, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def count_block(lang: str, data: bytes, shortest: int, longest: int, frequent: np.ndarray | None,
+                common: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Counters for all phrases of `shortest` to `longest` words in a block of texts.
 
     `frequent` has a set bit for each phrase of `shortest` - 1 words that may be
     frequent; phrases that hold any other can't be frequent and are left out.
+    `common` has one for each common word.
     """
     words, places = _numbered(data)
     hashes = np.fromiter((crc32(word.encode()) for word in words.to_pylist()), np.int64, len(words))
     alive, number = places >= 0, places
+    is_common = np.zeros(len(words), bool) if common is None else common[(hashes + crc32(lang.encode())) % len(common)]
     if frequent is not None:
         bits = hashes[places] + crc32(lang.encode())
         if shortest > 2:
@@ -99,22 +105,22 @@ def count_block(lang: str, data: bytes, shortest: int, longest: int, frequent: n
         _, first, inverse, counts = np.unique(number[at], return_index=True, return_inverse=True, return_counts=True)
         if length >= shortest and len(at):
             first = at[first]
-            yield _stripes(lang, words, hashes, [places[first + i] for i in range(length - 1)],
+            yield _stripes(lang, words, hashes, is_common, [places[first + i] for i in range(length - 1)],
                            places[first + length - 1], counts)
         number = np.zeros(len(alive), np.int64)
         number[at] = inverse
 
 
-def _merged(docs: DataFrame, shortest: int, longest: int, known: Broadcast | None) -> DataFrame:
+def _merged(docs: DataFrame, shortest: int, longest: int, *known: Broadcast) -> DataFrame:
     """Rows (lang, prefix, next, n): the entries of all blocks' counters, added up."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = None if known is None else np.unpackbits(known.value).astype(bool)
+        frequent, common = (np.unpackbits(bits.value).astype(bool) for bits in known) if known else (None, None)
         for lang, data in _blocks(batches):
-            yield from count_block(lang, data, shortest, longest, frequent)
+            yield from count_block(lang, data, shortest, longest, frequent, common)
 
     # Dealt by prefix and part, the counters are merged without another shuffle.
     stripes = docs.mapInArrow(count, _STRIPE).repartition("lang", "prefix", "part")
-    return stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "n"))).groupBy(
+    return stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip(F.split("next", " ").alias("next"), "n"))).groupBy(
         "lang", "prefix", "part", "next").agg(F.sum("n").alias("n"))
 
 
@@ -142,12 +148,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     a fixed size; when it is full, more is counted and the result is the same.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = keep(_merged(texts, 1, 1, None))
+    words = keep(_merged(texts, 1, 1))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    common = _filter(words.join(totals, "lang").where(F.col("n") >= _COMMON * F.col("total")))
     found = [words.where(F.col("n") >= least)]
     for shortest, most in [(2, min(2, longest)), (3, longest)]:
         if most >= shortest:
-            found.append(keep(_merged(texts, shortest, most, _filter(found[-1])).where(F.col("n") >= least)))
+            found.append(keep(_merged(texts, shortest, most, _filter(found[-1]), common).where(F.col("n") >= least)))
     phrases = reduce(DataFrame.union, found).select("lang", _phrase().alias("phrase"), "n")
     return phrases.withColumn("words", F.size(F.split("phrase", " "))), totals
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcheck.llm.components import connected_components
-from fleetcheck.llm.storage import keep
+from fleetcheck.llm.storage import keep, settled
 
 _TEXT_BYTES = 16_000_000
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
@@ -73,7 +75,7 @@ def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _set_keys(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    return [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    return [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in pairwise(offsets)]
 
 
 class RTree:
@@ -129,49 +131,69 @@ class RTree:
                     yield some[a], rows[b]
 
 
-def _links(buckets: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs (a, b) of set keys that meet in a bucket and may be similar; see `RTree.partners`."""
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches):
-            points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, _GROUPS).astype(np.int64)
-            tree = RTree(points, rows["n"].to_numpy(), pc.dictionary_encode(rows["component"]).indices.to_numpy())
-            pairs = list(tree.partners(percent, every, rows["left"].to_numpy(zero_copy_only=False)))
-            if pairs:
-                a, b = (rows["key"].take(pa.array(side)) for side in zip(*pairs, strict=True))
-                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
-
-    found = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a binary, b binary")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All rows of one bucket at a time, from batches sorted by bucket."""
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by bucket, in batches that hold all rows of their buckets."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         buckets = batch["bucket"].to_numpy()
-        cuts = (np.flatnonzero(buckets[1:] != buckets[:-1]) + 1).tolist()
-        for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
-            if held and held[-1]["bucket"][0] != batch["bucket"][start]:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held = []
-            held.append(batch.slice(start, end - start))
-    if held:
+        last = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()[0]
+            held = []
+        held.append(batch.slice(last))
+    if sum(map(len, held)):
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
+def _pairs(buckets: DataFrame, percent: int, crowded: bool, every: bool = True) -> DataFrame:
+    """Different pairs (a, b) of set keys that meet in a bucket of `buckets(bucket, key, n, point)` and may be similar.
+
+    A bucket that isn't `crowded` fits in one leaf, and all its pairs are looked at, together with those of
+    other buckets. In others a tree finds the pairs of different components; see `RTree.partners`.
+    """
+    def in_leaves(points: np.ndarray, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        buckets, sizes = rows["bucket"].to_numpy(), rows["n"].to_numpy()
+        for shift in range(1, _LEAF):
+            a = np.flatnonzero(buckets[shift:] == buckets[:-shift])
+            if not len(a):
+                break
+            a = a[100 * np.minimum(sizes[a], sizes[a + shift]) >= percent * np.maximum(sizes[a], sizes[a + shift])]
+            shared = np.minimum(points[a], points[a + shift]).sum(axis=1)
+            a = a[(100 + percent) * shared >= percent * (sizes[a] + sizes[a + shift])]
+            yield a, a + shift
+
+    def in_trees(points: np.ndarray, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        buckets, sizes, left = (rows[c].to_numpy(zero_copy_only=False) for c in ("bucket", "n", "left"))
+        components = rows["component"].dictionary_encode().indices.to_numpy()
+        cuts = [0, *(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1), len(buckets)]
+        for a, b in pairwise(cuts):
+            found = list(RTree(points[a:b], sizes[a:b], components[a:b]).partners(percent, every, left[a:b]))
+            if found:
+                yield tuple(a + np.array(found).T)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_buckets(batches):
+            points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, _GROUPS)
+            for pairs in (in_trees if crowded else in_leaves)(points, rows):
+                yield pa.RecordBatch.from_arrays([rows["key"].take(pa.array(side)) for side in pairs], names=["a", "b"])
+
+    found = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a binary, b binary")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _dealt(members: DataFrame, bucket_rows: int) -> DataFrame:
-    """Rows (bucket, key, left) of limited buckets, from rows (token, key) of shared tokens.
+    """Rows (bucket, key, left) of limited buckets, from rows (token, key, rows) of shared tokens.
 
     A larger group is dealt into parts, and every two parts meet in a bucket.
     """
-    sizes = keep(members.groupBy("token").agg(F.ceil(F.count("*") / bucket_rows).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    dealt = members.join(sizes, "token").select("token", "key", part.alias("part"), F.expr("explode(sequence(0, parts - 1))").alias("other"))
+    parts = F.ceil(F.col("rows") / bucket_rows).cast("int")
+    part = F.pmod(F.xxhash64("key"), parts).cast("int")
+    dealt = members.select("token", "key", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
     return dealt.select(F.xxhash64("token", F.least("part", "other"), F.greatest("part", "other")).alias("bucket"),
                         "key", (F.col("part") <= F.col("other")).alias("left"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share `percent` % of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,23 +209,63 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
-    """For each document the size and key of its shingle set; and rows (cell, count) of hashed shingles."""
+    """Two kinds of rows: each document's set (n, key, point), and counts of hashed shingles (cell, count)."""
+    names = ["doc_id", "n", "key", "point", "cell", "count"]
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << _CELL_BITS, np.int64)
-        names = ["doc_id", "n", "key", "cell", "count"]
         for batch in _text_blocks(batches):
             hashes, offsets = shingle_sets(batch["text"].to_pylist(), words)
             cells += np.bincount((hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=len(cells))
+            sizes = np.diff(offsets)
+            group = np.repeat(np.arange(len(sizes)), sizes) * _GROUPS + (hashes % np.uint64(_GROUPS)).astype(np.int64)
+            points = np.bincount(group, minlength=len(sizes) * _GROUPS).astype(np.int32).reshape(-1, _GROUPS)
             none = pa.nulls(len(batch), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(offsets)), pa.array(_set_keys(hashes, offsets)), none, none], names=names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(_set_keys(hashes, offsets)),
+                                              pa.array([p.tobytes() for p in points]), none, none], names=names)
         used = np.flatnonzero(cells)
-        none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.nulls(len(used), pa.binary()), pa.array(used), pa.array(cells[used])], names=names)
+        none, nothing = pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary())
+        yield pa.RecordBatch.from_arrays([none, none, nothing, nothing, pa.array(used), pa.array(cells[used])], names=names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, n long, key binary, cell long, count long")
+        sign, "doc_id long, n long, key binary, point binary, cell long, count long")
+
+
+def _rarest(docs: DataFrame, frequency: Broadcast, words: int, percent: int) -> DataFrame:
+    """Rows (token, key, n): each set's rarest shingles, so many that any similar set has one of them among its own rarest."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        for batch in _text_blocks(batches):
+            hashes, offsets = shingle_sets(batch["text"].to_pylist(), words)
+            keys, sizes = _set_keys(hashes, offsets), np.diff(offsets)
+            document = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((hashes, frequency.value[(hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64)], document))
+            rank = np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes)
+            fresh = np.array([key not in seen and not seen.add(key) for key in keys], bool)
+            # A similar set holds at least `percent` % of this one, so one of the taken shingles.
+            taken = (rank <= (sizes - -(-percent * sizes // 100))[document]) & fresh[document]
+            document = document[taken]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[order][taken].view(np.int64)), pa.array(keys, pa.binary()).take(pa.array(document)),
+                                              pa.array(sizes[document])], names=["token", "key", "n"])
 
+    return docs.select("text").mapInArrow(choose, "token long, key binary, n long")
 
+
+def _hashes(docs: DataFrame, signed: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """Rows (key, hashes) with the shingles of the sets with these keys, taken from one document each."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _text_blocks(batches):
+            hashes, offsets = shingle_sets(batch["text"].to_pylist(), words)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(_set_keys(hashes, offsets), pa.binary()),
+                pa.array([hashes[a:b].tobytes() for a, b in pairwise(offsets)], pa.binary())], names=["key", "hashes"])
+
+    chosen = keep(signed.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("id")).select("id").distinct())
+    texts = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["id"]), "left_semi").select("text")
+    return keep(keep(texts.mapInArrow(read, "key binary, hashes binary")).join(keys, "key", "left_semi").dropDuplicates(["key"]))
+
+
+@settled
 def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90, bucket_rows: int = _BUCKET_ROWS) -> DataFrame:
     """Every document with the group of documents that similar word sequences link it to.
 
@@ -216,71 +278,39 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90, bucket
     Repeated texts count as one set. Rows without an id are null there, but link others.
 
     Two similar sets share one of their rarest shingles, whatever order says
-    which are rare. So sets meet in buckets of such shingles. In each bucket an
-    R-tree over counts of hashed shingles finds pairs that may be similar, and
-    whole sets decide. Sets already linked aren't compared again.
+    which are rare. So sets meet in buckets of such shingles. There, counts of
+    hashed shingles tell which pairs may be similar, in crowded buckets by an
+    R-tree, and whole sets decide. Sets in crowded buckets are first linked to
+    one other set each; only those that no link connects are compared further.
     """
     signed = keep(_signed(docs, words))
     counts = np.zeros(1 << _CELL_BITS, np.int64)
     for row in signed.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("count").alias("n")).toLocalIterator():
         counts[row.cell] = row.n
-    frequency = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
-        for batch in _text_blocks(batches):
-            hashes, offsets = shingle_sets(batch["text"].to_pylist(), words)
-            keys, sizes = _set_keys(hashes, offsets), np.diff(offsets)
-            document = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((hashes, frequency.value[(hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64)], document))
-            rank = np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes)
-            fresh = np.array([key not in seen and not seen.add(key) for key in keys], bool)
-            # A similar set shares at least `percent` % of this one, so not all of these can be missing there.
-            taken = (rank <= (sizes - -(-percent * sizes // 100))[document]) & fresh[document]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[order][taken].view(np.int64)),
-                                              pa.array(keys, pa.binary()).take(pa.array(document[taken]))], names=["token", "key"])
-
-    tokens = keep(docs.select("text").mapInArrow(rarest, "token long, key binary"))
-    shared = keep(tokens.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("token"))
-    members = keep(tokens.join(shared, "token").distinct())
-    sets = _sets(docs, signed, members.select("key").distinct(), words)
-    buckets = keep(_dealt(members, bucket_rows).join(sets.select("key", "n", "point"), "key"))
-
-    links = components = None
-    every = False
-    while True:
-        grouped = buckets.withColumn("component", F.col("key")) if components is None else buckets.join(
-            components, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("root", "key")).drop("node", "root")
-        found = keep(_verified(keep(_links(grouped, percent, every)), sets, percent))
+    tokens = keep(_rarest(docs, docs.sparkSession.sparkContext.broadcast(counts), words, percent))
+    close = (F.count("*") > 2) | (100 * F.min("n") >= percent * F.max("n"))
+    shared = tokens.groupBy("token").agg((close & (F.min("key") < F.max("key"))).alias("shared"), F.count("*").alias("rows"))
+    members = keep(tokens.join(keep(shared.where("shared").select("token", "rows")), "token").select("token", "key", "rows").distinct())
+    sets = keep(signed.join(members.select("key").distinct(), "key").select("key", "n", "point").dropDuplicates(["key"]))
+    few = members.where(F.col("rows") <= _LEAF).select(F.col("token").alias("bucket"), "key").join(sets, "key")
+    pairs = keep(_pairs(few, percent, crowded=False))
+    crowds = keep(_dealt(members.where(F.col("rows") > _LEAF), bucket_rows).join(sets, "key"))
+    keys = keep(pairs.select(F.explode(F.array("a", "b")).alias("key")).union(crowds.select("key")).distinct())
+    hashes = _hashes(docs, signed, keys, words)
+
+    links = keep(_similar(pairs, hashes, percent))
+    roots = connected_components(links)
+    every, done = False, crowds.isEmpty()
+    while not done:
+        grouped = crowds.join(roots, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("root", "key"))
+        found = keep(_similar(keep(_pairs(grouped, percent, crowded=True, every=every)), hashes, percent))
+        every, done = found.isEmpty(), every
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-        if every:
-            break
-        every = found.isEmpty()
-    documents = signed.where("cell IS NULL").select("doc_id", "n", "key")
-    if components is not None:
-        documents = documents.join(components, F.col("key") == F.col("node"), "left").withColumn("key", F.coalesce("root", "key"))
-    documents = keep(documents.select("doc_id", "n", "key"))
-    first = keep(documents.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")))
-    return documents.join(first, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("component_id"))
-
-
-def _sets(docs: DataFrame, signed: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """Rows (key, n, point, hashes) of the sets with these keys, taken from one document each."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _text_blocks(batches):
-            hashes, offsets = shingle_sets(batch["text"].to_pylist(), words)
-            sizes = np.diff(offsets)
-            at = np.repeat(np.arange(len(sizes)), sizes) * _GROUPS + (hashes % np.uint64(_GROUPS)).astype(np.int64)
-            points = np.bincount(at, minlength=len(sizes) * _GROUPS).astype(np.int32).reshape(-1, _GROUPS)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(_set_keys(hashes, offsets), pa.binary()), pa.array(sizes), pa.array([p.tobytes() for p in points], pa.binary()),
-                pa.array([hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())],
-                names=["key", "n", "point", "hashes"])
+            links = links.union(found)
+            roots = connected_components(links)
 
-    chosen = keep(signed.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("id")).select("id").distinct())
-    texts = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["id"]), "left_semi").select("text")
-    found = texts.mapInArrow(measure, "key binary, n long, point binary, hashes binary")
-    return keep(keep(found).join(keep(keys), "key", "left_semi").dropDuplicates(["key"]))
+    documents = signed.where("cell IS NULL").join(roots, F.col("key") == F.col("node"), "left").select(
+        "doc_id", "n", F.coalesce("root", "key").alias("root"))
+    first = keep(documents.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("first_id")))
+    return documents.join(first, "root", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("component_id"))

@@ -36,6 +36,9 @@ def test_groups_equal_brute_force(spark, bucket_rows):
             texts.append(" ".join(text))
             text = text.copy()
             text[rng.randrange(len(text))] = rng.choice(words)
+    text = rng.choices(words, k=50)
+    for _ in range(70):  # a crowd around one text, whose members mostly aren't similar enough to each other
+        texts.append(" ".join(rng.choice(words) if i in (rng.randrange(50), rng.randrange(50)) else w for i, w in enumerate(text)))
     texts += [texts[0].upper(), texts[0].replace(" ", "\n "), None, "", " \t", "one", "ONE", "one two", "two one", "one one", "one two three"] + texts[:3]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, texts[9])]
     table = spark.createDataFrame([(*r, "x", b"x") for r in rows], "doc_id long, text string, n string, key binary")
