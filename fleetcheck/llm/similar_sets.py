@@ -281,7 +281,8 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90, bucket
     which are rare. So sets meet in buckets of such shingles. There, counts of
     hashed shingles tell which pairs may be similar, in crowded buckets by an
     R-tree, and whole sets decide. Sets in crowded buckets are first linked to
-    one other set each; only those that no link connects are compared further.
+    one other set each; all pairs that no link connects yet are compared once
+    most of these first guesses fail.
     """
     signed = keep(_signed(docs, words))
     counts = np.zeros(1 << _CELL_BITS, np.int64)
@@ -303,8 +304,10 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90, bucket
     every, done = False, crowds.isEmpty()
     while not done:
         grouped = crowds.join(roots, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("root", "key"))
-        found = keep(_similar(keep(_pairs(grouped, percent, crowded=True, every=every)), hashes, percent))
-        every, done = found.isEmpty(), every
+        candidates = keep(_pairs(grouped, percent, crowded=True, every=every))
+        found = keep(_similar(candidates, hashes, percent))
+        # While most candidates are similar, each round joins most components of a crowd, so few pairs are left.
+        every, done = 2 * found.count() <= candidates.count(), every
         if not found.isEmpty():
             links = links.union(found)
             roots = connected_components(links)
