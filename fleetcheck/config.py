@@ -16,3 +16,6 @@ class AuditConfig:
     # reports it as failed-unknown instead of silently passing.
     fragmentation_enabled: bool = True
     heap_rows_threshold: int = 200_000
+    # Deal plan texts over so many tasks before they are parsed; for exports
+    # that hold all plans in one row group.  Plan texts aren't moved by default.
+    plan_tasks: int | None = None

@@ -3,7 +3,7 @@
 `PLAN_PATTERNS` defines each plan check as an XPath 1.0 expression.  Two
 evaluators implement them:
 
-* `plan_flag_string` (used by the jobs) parses a document once with the
+* `read_plan` (used by the jobs) parses a document once with the
   standard library's expat parser and tests all patterns in one walk,
   matching elements by local name in the showplan namespace.  A malformed,
   truncated or differently-namespaced document yields no flags and never
@@ -17,6 +17,8 @@ evaluators implement them:
 
 from __future__ import annotations
 
+import json
+import math
 import sys
 import xml.etree.ElementTree as ET
 
@@ -24,7 +26,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Ship the evaluator to Python workers by value (standard library only).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -213,20 +215,55 @@ def evaluate_plan(root) -> dict[str, bool]:
     return f
 
 
-def plan_flag_string(text: str | None) -> str | None:
-    """'0'/'1' per entry of FLAG_ORDER, or None when the text is not a well-formed document."""
+def _impact(group) -> float:
+    try:
+        impact = float(group.get("Impact", 0))
+    except ValueError:
+        return 0.0
+    return impact if math.isfinite(impact) else 0.0
+
+
+def missing_indexes(root) -> list[dict]:
+    """The indexes that one parsed document asks for, with the impact of their group."""
+    impacts = {index: _impact(group) for group in root.iter(_q("MissingIndexGroup")) for index in group.iter(_q("MissingIndex"))}
+    found = []
+    for index in root.iter(_q("MissingIndex")):
+        columns = {usage: {c.get("Name", "") for g in index.iter(_q("ColumnGroup")) if g.get("Usage") == usage
+                           for c in g.iter(_q("Column"))} for usage in ("EQUALITY", "INEQUALITY", "INCLUDE")}
+        found.append({"database": index.get("Database", ""), "schema_name": index.get("Schema", ""),
+                      "table_name": index.get("Table", ""), "impact": impacts.get(index, 0.0),
+                      **{f"{name}_columns": ",".join(sorted(columns[usage])) for name, usage in (
+                          ("equality", "EQUALITY"), ("inequality", "INEQUALITY"), ("included", "INCLUDE"))}})
+    return found
+
+
+SUGGESTIONS = ("array<struct<database: string, schema_name: string, table_name: string, equality_columns: string, "
+               "inequality_columns: string, included_columns: string, impact: double>>")
+
+
+def read_plan(text: str | None) -> tuple[str | None, str | None]:
+    """(flags, missing indexes) from one parse: '0'/'1' per entry of FLAG_ORDER, and a JSON list if there is any.
+
+    Both are None when the text is not a well-formed document.
+    """
     if text is None:
-        return None
+        return None, None
     try:
         root = ET.fromstring(text)
     except (ET.ParseError, ValueError):
-        return None
+        return None, None
     f = evaluate_plan(root)
-    return "".join("1" if f[k] else "0" for k in FLAG_ORDER)
+    indexes = missing_indexes(root) if f["plans_missing_index"] else []
+    return "".join("1" if f[k] else "0" for k in FLAG_ORDER), json.dumps(indexes) if indexes else None
+
+
+def plan_flag_string(text: str | None) -> str | None:
+    """The flags alone; see `read_plan`."""
+    return read_plan(text)[0]
 
 
-def _flag_batches(plans: pd.Series) -> pd.Series:
-    return plans.map(plan_flag_string)
+def _read_batches(plans: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([read_plan(p) for p in plans], columns=["flags", "indexes"], dtype=object)
 
 
-plan_flags_udf = F.pandas_udf(_flag_batches, StringType())
+read_plan_udf = F.pandas_udf(_read_batches, StructType([StructField("flags", StringType()), StructField("indexes", StringType())]))

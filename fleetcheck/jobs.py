@@ -8,15 +8,18 @@ removes copied rows, so every job sees the same clean inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetcheck.config import AuditConfig
+from fleetcheck.functions.columns import K, setting_key
 from fleetcheck.operators import (database_checks as dc, history, instance_checks as ic,
                                   object_checks as oc, plan_cache as pc, profile, report,
                                   scope, settings, support_checks as sc, tempdb_checks as tc,
                                   versions)
-from fleetcheck.operators.grading import (check_errors as _check_errors,
+from fleetcheck.operators.grading import (Rule, check_errors as _check_errors,
+                                          evidence_truncation as _evidence_truncation,
                                           evidence_xml as _evidence_xml,
-                                          nest_evidence as _nest_evidence)
+                                          flat, nest_evidence as _nest_evidence)
 from fleetcheck.plans.audit import (RULES, all_violation_rows, run_checks,
                                     union_all)
 from fleetcheck.plans import results
@@ -165,7 +168,7 @@ def tempdb_mixed_extents(spark, path):
 
 
 # Plan cache
-def plan_features(spark, path): return pc.plan_features(_t(spark, path).cached_plans)
+def plan_features(spark, path, tasks=None): return pc.plan_features(_t(spark, path).cached_plans, tasks=tasks)
 def plan_reuse_growth(spark, path): return pc.plan_reuse_growth(_t(spark, path).cached_plans)
 def approx_distinct_plans(spark, path): return pc.approx_distinct_plans(_t(spark, path).cached_plans)
 
@@ -272,6 +275,32 @@ def _findings(spark, path):
     return run_checks(_t(spark, path))
 
 
+def evidence_truncation(spark, path):
+    """Per finding with violations: how many its evidence leaves out (none)."""
+    return _evidence_truncation(_findings(spark, path))
+
+
+def corrected_audit(spark, path):
+    """All checks with the known mistakes of the established rules corrected."""
+    return run_checks(_t(spark, path), AuditConfig(corrected=True))
+
+
+#: A check as a caller defines it: its violation rows, its sources and its grades.
+COMMAND_SHELL_ON = Rule(
+    "xp_cmdshell_on", 101, "xp_cmdshell is enabled", "P", ("configurations",),
+    lambda t, cfg: t.configurations.filter((setting_key("name") == "xp_cmdshell") & (F.col("value_in_use") != 0))
+    .groupBy(*K).agg(F.max("value_in_use").alias("value_in_use")),
+    flat(3, 3, 1, 1))
+
+
+def custom_check_audit(spark, path, own=(COMMAND_SHELL_ON,)):
+    """All built-in checks and the caller's own ones."""
+    return run_checks(_t(spark, path), own=own)
+
+
+def finding_episodes(spark, path): return report.finding_episodes(_findings(spark, path))
+
+
 def instance_score(spark, path): return report.instance_score(_findings(spark, path))
 def score_band(spark, path): return report.score_band(report.instance_score(_findings(spark, path)))
 def failed_checks(spark, path): return report.failed_checks(_findings(spark, path))
@@ -291,6 +320,14 @@ def report_document(spark, path):
     return report.report_document(run_checks(t), profile.instance_profile(t.instances))
 
 
+def identity_exhaustion_forecast(spark, path):
+    t = _t(spark, path)
+    return oc.identity_exhaustion_forecast(t.database_catalog, t.table_columns)
+
+
+def missing_index_suggestions(spark, path): return pc.missing_index_suggestions(_t(spark, path).cached_plans)
+
+
 # Jobs that write tables.  Their output goes to a fresh folder under the
 # session's shared checkpoint folder (spark.checkpoint.dir).
 def snapshot_ingest_validation(spark, path):
@@ -303,6 +340,11 @@ def audit_results_write(spark, path):
     return results.audit_results_write(spark, path, output_folder(spark, "audit-results"))
 
 
+def violations_tables(spark, path):
+    """Writes every check's violation rows beside the findings and summarises them."""
+    return results.violations_tables(spark, path, output_folder(spark, "violations"))
+
+
 def incremental_audit_merge(spark, path):
     """Audits the snapshots not yet processed into a fresh findings table."""
     return results.incremental_audit_merge(spark, path, output_folder(spark, "incremental"))

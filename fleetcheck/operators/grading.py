@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,47 +70,64 @@ class Rule:
     measure: Callable[[], Column] | None = None
     measure_fold: str = "sum"
     stats: Callable | None = None
-    tags: frozenset = field(default_factory=frozenset)
+    # Columns that name the database; its violations are nested under them in the evidence.
+    nest_by: tuple[str, ...] = ()
+    # Grades of the corrected audit, where they differ.
+    corrected_grade: Callable[[Column, Column], Grade] | None = None
 
 
 def violation_rows(rule: Rule, violations: DataFrame) -> DataFrame:
-    """(K, check_key, row, mv): each violation as one JSON object plus its measure."""
-    cols = [c for c in violations.columns if c not in K]
+    """(K, check_key, parent, row, mv): each violation as one JSON object plus its measure.
+
+    `parent` is the JSON object of the database that the violation belongs to,
+    for checks that nest by database.
+    """
+    cols = [c for c in violations.columns if c not in K and c not in rule.nest_by]
     mv = rule.measure() if rule.measure else F.lit(None)
-    return violations.select(*K, F.lit(rule.key).alias("check_key"),
+    parent = F.to_json(F.struct(*rule.nest_by)) if rule.nest_by else F.lit(None).cast("string")
+    return violations.select(*K, F.lit(rule.key).alias("check_key"), parent.alias("parent"),
                              F.to_json(F.struct(*cols)).alias("row"),
                              mv.cast("bigint").alias("mv"))
 
 
-def evidence_rows(rule_key: str, violations: DataFrame) -> DataFrame:
-    """(K, check_key, row) with each violation as one JSON object."""
-    cols = [c for c in violations.columns if c not in K]
-    return violations.select(*K, F.lit(rule_key).alias("check_key"),
-                             F.to_json(F.struct(*cols)).alias("row"))
-
-
 def fold_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """(K, check_key, n, m, evidence) from violation rows, in one aggregate.
+    """(K, check_key, n, m, evidence) from violation rows, folded in two levels.
 
     `n` counts a check's violations, `m` is its measure, and `evidence` is the
-    JSON array of all its rows in order.  A group holds the objects of one
-    server at most.
+    JSON array of all its rows in order.  Checks that nest by database have one
+    element for each database, `{"database": ..., "objects": [...]}`.  The first
+    aggregate folds the objects of one database, the second a server's databases.
     """
     max_keys = [r.key for r in rules if r.measure_fold == "max"]
-    agg = rows.groupBy(*K, "check_key").agg(
-        F.count("*").alias("n"), F.sum("mv").alias("_s"), F.max("mv").alias("_x"), _json_array("row").alias("evidence"))
+    inner = rows.groupBy(*K, "check_key", "parent").agg(
+        F.count("*").alias("n"), F.sum("mv").alias("_s"), F.max("mv").alias("_x"), _joined("row").alias("rows"))
+    nested = F.concat(F.expr("left(parent, length(parent) - 1)"), F.lit(',"objects":['), "rows", F.lit("]}"))
+    agg = (inner.withColumn("rows", F.when(F.col("parent").isNull(), F.col("rows")).otherwise(nested))
+           .groupBy(*K, "check_key").agg(F.sum("n").alias("n"), F.sum("_s").alias("_s"), F.max("_x").alias("_x"),
+                                         F.concat(F.lit("["), _joined("rows"), F.lit("]")).alias("evidence")))
     m = F.when(F.col("check_key").isin(max_keys), F.col("_x")).otherwise(F.col("_s")) \
         if max_keys else F.col("_s")
     return agg.select(*K, "check_key", "n", m.cast("bigint").alias("m"), "evidence")
 
 
-def _json_array(column: str) -> Column:
-    return F.concat(F.lit("["), F.array_join(F.array_sort(F.collect_list(column)), ","), F.lit("]"))
+def _joined(column: str) -> Column:
+    return F.array_join(F.array_sort(F.collect_list(column)), ",")
 
 
 def nest_evidence(rows: DataFrame) -> DataFrame:
-    """One ordered JSON array of all violation rows per (K, check_key)."""
-    return rows.groupBy(*K, "check_key").agg(_json_array("row").alias("evidence"))
+    """One ordered evidence document of all violation rows per (K, check_key); see `fold_rows`."""
+    return fold_rows(rows, ()).select(*K, "check_key", "evidence")
+
+
+def evidence_truncation(findings: DataFrame) -> DataFrame:
+    """Per finding with violations: how many of them its evidence document holds, counted from the document."""
+    entries = F.from_json("evidence", "array<struct<objects: array<string>>>")
+    # An entry without objects is a violation itself.
+    held = F.aggregate(entries, F.lit(0), lambda total, e: total + F.coalesce(F.size(e["objects"]), F.lit(1)))
+    return (findings.filter(F.col("violation_count") > 0)
+            .select(*K, "check_key", F.col("violation_count").alias("violation_rows"),
+                    F.coalesce(held, F.lit(0)).cast("bigint").alias("evidence_rows"))
+            .withColumn("rows_left_out", F.col("violation_rows") - F.col("evidence_rows")))
 
 
 def evidence_xml(rule_key: str, violations: DataFrame,

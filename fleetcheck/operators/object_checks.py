@@ -89,10 +89,8 @@ def unindexed_foreign_keys(database_catalog: DataFrame, foreign_keys: DataFrame,
     fk_lists = _name_lists(fks, "parent_column_ids", DB + ["fk_id"], table_columns, "table_id")
     fks = fks.join(fk_lists, DB + ["fk_id"], "left")
     if corrected:
-        covered = (F.slice("i.key_column_ids", 1, F.size("f.parent_column_ids"))
-                   == F.col("f.parent_column_ids")) | (
-            F.slice("f.parent_column_ids", 1, F.size("i.key_column_ids"))
-            == F.col("i.key_column_ids"))
+        shared = F.least(F.size("i.key_column_ids"), F.size("f.parent_column_ids"))
+        covered = (shared > 0) & (F.slice("i.key_column_ids", 1, shared) == F.slice("f.parent_column_ids", 1, shared))
         cond = [F.col(f"f.{c}") == F.col(f"i.{c}") for c in DB + ["table_id"]] + [covered]
         unmatched = fks.alias("f").join(idx.alias("i"), cond, "left_anti")
     else:
@@ -141,6 +139,43 @@ def heap_row_totals(database_catalog: DataFrame, index_partitions: DataFrame) ->
                     F.coalesce("heap_rows", F.lit(0)).cast("bigint").alias("heap_rows")))
 
 
+#: One limit for each byte length whose limit fits 38 digits.
+IDENTITY_LIMITS = [256, *(2 ** (8 * size - 1) - 1 for size in range(2, 16))]
+
+
+def identity_limit(max_length: Column) -> Column:
+    """The largest value of an identity column of this byte length; NULL if it has over 38 digits."""
+    return F.get(F.array(*(F.lit(str(limit)).cast("decimal(38,0)") for limit in IDENTITY_LIMITS)), max_length - 1)
+
+
+def identity_exhaustion_forecast(database_catalog: DataFrame, table_columns: DataFrame) -> DataFrame:
+    """Days left until each growing identity column of a writable user database has used up its type's range.
+
+    Growth is measured between a column's earliest and latest snapshot with a
+    value.  One aggregate finds both, so a column's history is never sorted or
+    held; columns seen once or not growing have no row.
+    """
+    column = ["instance_id", "database_id", "object_id", "column_id"]
+    seen = (table_columns.filter(is_true("is_identity") & F.col("identity_last_value").isNotNull())
+            .join(_scoped(database_catalog, "user_writable"), DB)
+            .groupBy(*column)
+            .agg(F.min(F.struct("snapshot_ts", "identity_last_value")).alias("a"),
+                 F.max(F.struct("snapshot_ts", "identity_last_value", "max_length", "database",
+                                "schema_name", "table_name", "column_name")).alias("b")))
+    days = F.timestamp_diff("MICROSECOND", F.col("a.snapshot_ts"), F.col("b.snapshot_ts")) / F.lit(86_400_000_000)
+    last, length = F.col("b.identity_last_value"), F.col("b.max_length")
+    grown = F.coalesce(F.try_subtract(last, F.col("a.identity_last_value")).cast("double"),
+                       last.cast("double") - F.col("a.identity_last_value").cast("double"))
+    left = F.coalesce(F.try_subtract(identity_limit(length), last).cast("double"),
+                      F.pow(F.lit(2.0), length * 8 - 1) - 1 - last.cast("double"))
+    return (seen.filter(last > F.col("a.identity_last_value"))
+            .withColumn("growth_per_day", grown / days)
+            .select(*column, "b.database", "b.schema_name", "b.table_name", "b.column_name",
+                    F.col("a.snapshot_ts").alias("first_seen"), F.col("b.snapshot_ts").alias("last_seen"),
+                    last.alias("last_value"), "growth_per_day",
+                    (F.greatest(left, F.lit(0.0)) / F.col("growth_per_day")).alias("days_left")))
+
+
 def identity_near_overflow(database_catalog: DataFrame, table_columns: DataFrame,
                            threshold: float = 80.0, corrected: bool = False) -> DataFrame:
     """Identity columns that used more than 80 % of their type's range.
@@ -152,9 +187,7 @@ def identity_near_overflow(database_catalog: DataFrame, table_columns: DataFrame
     """
     cols = table_columns.filter(is_true("is_identity") & F.col("identity_last_value").isNotNull())
     ml = F.col("max_length")
-    # One limit for each byte length whose limit fits 38 digits.
-    limits = [256, *(2 ** (8 * size - 1) - 1 for size in range(2, 16))]
-    max_value = F.get(F.array(*(F.lit(str(limit)).cast("decimal(38,0)") for limit in limits)), ml - 1)
+    max_value = identity_limit(ml)
     last = F.col("identity_last_value")
     wide_max = F.pow(F.lit(2.0), ml * 8 - 1) - 1
     approx = F.round(last.cast("double") * 100 / wide_max, 2) * 100

@@ -1,8 +1,7 @@
 """Plan-cache mining: one parse of each plan's XML feeds eighteen checks.
 
-Flags are computed in the tasks that scan the plan cache; plan text is
-moved only when the scan has fewer tasks than the cluster has cores (small
-exports stored as one file), and then only the eligible plans are spread.
+Flags and missing indexes are read in the tasks that scan the plan cache, so
+plan text is never shuffled unless the caller asks for it (`tasks`).
 Copies of a plan row are folded on `(K, plan_handle)` using the small flag
 columns, and counts per snapshot are a partial aggregate, so a hot instance
 owning much of the cache never lands in one task.
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K
 from fleetcheck.functions.showplan import (ELIGIBLE_CACHE_TYPES, ELIGIBLE_OBJECT_TYPES,
-                                           FLAG_ORDER, PLAN_PATTERNS, plan_flags_udf, xpath_flags)
+                                           FLAG_ORDER, PLAN_PATTERNS, SUGGESTIONS, read_plan_udf, xpath_flags)
 
 PLAN_CHECKS = list(PLAN_PATTERNS)
 
@@ -26,51 +25,62 @@ def eligible_plans(cached_plans: DataFrame) -> DataFrame:
             .filter(F.col("query_plan").isNotNull()
                     & F.col("cacheobjtype").isin(ELIGIBLE_CACHE_TYPES)
                     & F.col("objtype").isin(ELIGIBLE_OBJECT_TYPES))
-            .select(*K, "plan_handle", "query_plan"))
+            .select(*K, "plan_handle", "usecounts", "query_plan"))
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the scan yields fewer tasks.
+def parsed_plans(cached_plans: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per eligible plan row: `user_object`, the eighteen flags and the missing indexes (JSON), from one parse.
 
-    Parsing dominates this job; a single-file export would otherwise be
-    parsed by one task.  Large exports already scan in many tasks and are
-    left alone.
+    `tasks` deals the plan texts over so many tasks first, which helps with an
+    export whose plans all lie in one row group of one file.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    plans = eligible_plans(cached_plans)
+    packed = (plans.repartition(tasks) if tasks else plans).select(
+        *K, "plan_handle", "usecounts", read_plan_udf(F.col("query_plan")).alias("_p"))
+    return packed.select(*K, "plan_handle", "usecounts", F.col("_p.indexes").alias("indexes"), *[
+        (F.substring("_p.flags", i + 1, 1) == "1").alias(name) for i, name in enumerate(FLAG_ORDER)])
 
 
-def plan_flags_per_row(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
+def plan_flags_per_row(cached_plans: DataFrame, engine: str = "python", tasks: int | None = None) -> DataFrame:
     """Per eligible plan row: `user_object` and the eighteen flags.
 
     `engine="xpath"` evaluates the same patterns with Spark's XPath functions.
     Nothing filters on the flags here: a filter would be pushed below the
     projection and evaluate the parser a second time.
     """
-    plans = eligible_plans(cached_plans)
     if engine == "xpath":
-        flagged = plans.select(*K, "plan_handle", *xpath_flags(F.col("query_plan")))
-    else:
-        packed = _spread(plans).select(*K, "plan_handle",
-                                       plan_flags_udf(F.col("query_plan")).alias("_f"))
-        flagged = packed.select(*K, "plan_handle", *[
-            (F.substring("_f", i + 1, 1) == "1").alias(name) for i, name in enumerate(FLAG_ORDER)])
-    return flagged
+        return eligible_plans(cached_plans).select(*K, "plan_handle", *xpath_flags(F.col("query_plan")))
+    return parsed_plans(cached_plans, tasks).drop("usecounts", "indexes")
 
 
-def plan_features(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
+def missing_index_suggestions(cached_plans: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The indexes that cached plans ask for, per snapshot, weighed by how often those plans ran.
+
+    A plan counts once for a suggestion, with its highest impact; copies of a
+    plan row count once.
+    """
+    suggestion = ["database", "schema_name", "table_name", "equality_columns", "inequality_columns", "included_columns"]
+    asking = parsed_plans(cached_plans, tasks).select(
+        *K, "plan_handle", "usecounts", "user_object", F.from_json("indexes", SUGGESTIONS).alias("indexes"))
+    per_plan = (asking.select(*K, "plan_handle", "usecounts", "user_object", F.inline("indexes")).filter("user_object")
+                .groupBy(*K, "plan_handle", *suggestion)
+                .agg(F.max("usecounts").alias("usecounts"), F.max("impact").alias("impact")))
+    return per_plan.groupBy(*K, *suggestion).agg(
+        F.count("*").alias("plans"), F.sum("usecounts").alias("executions"), F.max("impact").alias("max_impact"),
+        F.sum(F.col("usecounts") * F.col("impact") / 100).alias("benefit"))
+
+
+def plan_features(cached_plans: DataFrame, engine: str = "python", tasks: int | None = None) -> DataFrame:
     """One row per snapshot and plan with the eighteen flags, plans with none dropped."""
-    per_plan = (plan_flags_per_row(cached_plans, engine).groupBy(*K, "plan_handle")
+    per_plan = (plan_flags_per_row(cached_plans, engine, tasks).groupBy(*K, "plan_handle")
                 .agg(*[F.max(c).alias(c) for c in ["user_object"] + PLAN_CHECKS]))
     return (per_plan.filter(F.col("user_object") & F.greatest(*[F.col(c) for c in PLAN_CHECKS]))
             .drop("user_object"))
 
 
-def plan_counts(cached_plans: DataFrame, engine: str = "python") -> DataFrame:
+def plan_counts(cached_plans: DataFrame, engine: str = "python", tasks: int | None = None) -> DataFrame:
     """Per snapshot with at least one flagged plan: plans per check."""
-    return (plan_features(cached_plans, engine).groupBy(*K)
+    return (plan_features(cached_plans, engine, tasks).groupBy(*K)
             .agg(*[F.count_if(F.col(c)).alias(c) for c in PLAN_CHECKS]))
 
 

@@ -140,3 +140,21 @@ def fleet_check_failure_rates(findings: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("instances"),
                  F.count_if("requires_attention").alias("failing"))
             .withColumn("failure_rate", F.col("failing") / F.col("instances")))
+
+
+def finding_episodes(findings: DataFrame) -> DataFrame:
+    """Runs of consecutive failed findings of each instance and check, and when a pass ended them.
+
+    A snapshot without a finding for the check neither ends nor lengthens a
+    run.  A window holds the snapshots of one instance and check.
+    """
+    history = Window.partitionBy("instance_id", "check_key").orderBy("snapshot_ts")
+    passed = F.when(~F.col("requires_attention"), F.col("snapshot_ts"))
+    return (findings.select("instance_id", "check_key", "snapshot_ts", "requires_attention", "current_state_impact",
+                            F.count(passed).over(history).alias("episode"),
+                            F.min(passed).over(history.rowsBetween(1, Window.unboundedFollowing)).alias("resolved_at"))
+            .filter("requires_attention").groupBy("instance_id", "check_key", "episode")
+            .agg(F.min("snapshot_ts").alias("first_failed"), F.max("snapshot_ts").alias("last_failed"),
+                 F.count("*").alias("failed_snapshots"), F.max("current_state_impact").alias("peak_impact"),
+                 F.first("resolved_at").alias("resolved_at"))
+            .drop("episode"))

@@ -67,11 +67,6 @@ def config_pivot(configurations: DataFrame) -> DataFrame:
     return present.join(pivot, K, "left").select(*K, *cols)
 
 
-def settings_for(configurations: DataFrame, names: Sequence[str], snapshots: DataFrame) -> DataFrame:
-    """`pivot_settings` left-joined onto `snapshots` (one row per K)."""
-    return snapshots.join(pivot_settings(configurations, names), K, "left")
-
-
 def config_drift(configurations: DataFrame) -> DataFrame:
     """Settings whose configured value changed since the instance's previous snapshot with it.
 

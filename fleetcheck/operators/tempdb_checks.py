@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K, is_true
@@ -72,27 +72,36 @@ def _version_label():
     return F.col("major_minor").cast("string").alias("version_label")
 
 
-def tempdb_uneven_growth(instances: DataFrame, configurations: DataFrame) -> DataFrame:
+def _trace_flag_on(setting: Column, flag: int, corrected: bool) -> Column:
+    """Whether older versions count as having this trace flag; `corrected` reads the list of flags."""
+    if corrected:
+        return is_true(F.exists("trace_flags", lambda f: (f["trace_flag"] == flag) & (f["status"] == 1) & f["is_global"]))
+    return is_true(setting == flag)
+
+
+def tempdb_uneven_growth(instances: DataFrame, configurations: DataFrame, corrected: bool = False) -> DataFrame:
     """Snapshots whose temp files may not grow together.
 
     From major version 13 the temp filegroup setting decides; before it, the
     audit looks for flag 1117 in the running value of 'default trace enabled'
-    (an on/off setting, so older versions in practice always fail).
+    (an on/off setting, so older versions in practice always fail); `corrected`
+    looks for the flag among the enabled global ones instead.
     """
     df = (_trace_setting(configurations, instances)
-          .join(instances.select(*K, "tempdb_autogrow_all_files"), K))
-    tf_on = is_true(F.col("default_trace_enabled_in_use") == 1117)
+          .join(instances.select(*K, "tempdb_autogrow_all_files", "trace_flags"), K))
+    tf_on = _trace_flag_on(F.col("default_trace_enabled_in_use"), 1117, corrected)
     bad = (((F.col("major") >= 13) & (F.col("tempdb_autogrow_all_files") == F.lit(False)))
            | ((F.col("major") < 13) & ~tf_on))
     return df.filter(is_true(bad)).select(*K, _version_label())
 
 
 def tempdb_mixed_extents(instances: DataFrame, configurations: DataFrame,
-                         database_catalog: DataFrame) -> DataFrame:
-    """Snapshots whose temp database still allocates mixed extents."""
+                         database_catalog: DataFrame, corrected: bool = False) -> DataFrame:
+    """Snapshots whose temp database still allocates mixed extents; before version 13 by flag 1118."""
     temp = (database_catalog.filter(F.col("database_id") == TEMP_DATABASE_ID)
             .groupBy(*K).agg(F.max("is_mixed_page_allocation_on").alias("mixed")))
-    df = _trace_setting(configurations, instances).join(temp, K, "left")
-    tf_on = is_true(F.col("default_trace_enabled_in_use") == 1118)
+    df = (_trace_setting(configurations, instances).join(temp, K, "left")
+          .join(instances.select(*K, "trace_flags"), K))
+    tf_on = _trace_flag_on(F.col("default_trace_enabled_in_use"), 1118, corrected)
     bad = (((F.col("major") >= 13) & is_true("mixed")) | ((F.col("major") < 13) & ~tf_on))
     return df.filter(is_true(bad)).select(*K, _version_label())

@@ -9,6 +9,7 @@ grading is one join of (snapshot x check) against them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def _file_count_grade(n, m):
                  F.lit(2), F.lit(1))
 
 
+def _corrected_file_count_grade(n, m):
+    # Nothing to do where the number of files is acceptable.
+    fail = F.coalesce(m, F.lit(0)) > 0
+    return Grade(fail, F.lit(2), F.when(fail, 2).otherwise(0), F.lit(2), F.lit(1))
+
+
 def _setting_grade(n, m):
     fail = n > 0
     return Grade(fail, F.lit(2), F.when(fail, 2).otherwise(0), F.lit(1), F.lit(1))
@@ -62,6 +69,13 @@ def _support_grade(n, m):
     return Grade(n > 0, g, g, F.lit(1), F.lit(3))
 
 
+def _corrected_support_grade(current: int):
+    """Grades by whether support has ended, not by the graded weight of its state."""
+    def grade(n, m):
+        return Grade(n > 0, F.lit(3), F.when(n > 0, current).otherwise(0), F.lit(1), F.lit(3))
+    return grade
+
+
 def _support_stats(column: str):
     def stats(t, cfg: AuditConfig) -> DataFrame:
         rows = sc.support_rows(t.instances, t.release_pages)
@@ -84,13 +98,13 @@ def _fragmentation_stats(t, cfg: AuditConfig):
 
 def _plan_violations(check: str):
     def violations(t, cfg: AuditConfig) -> DataFrame:
-        return pc.plans_check(shared_plan_counts(t), check)
+        return pc.plans_check(shared_plan_counts(t, cfg), check)
     return violations
 
 
-def shared_plan_counts(t) -> DataFrame:
+def shared_plan_counts(t, cfg: AuditConfig) -> DataFrame:
     """Per-snapshot plan counts (one row per snapshot), one frame for all plan checks."""
-    return t.shared("plan_counts", lambda: pc.plan_counts(t.cached_plans))
+    return t.shared("plan_counts", lambda: pc.plan_counts(t.cached_plans, tasks=cfg.plan_tasks))
 
 
 def _r(key, cid, title, team, sources, fn, grade, **kw):
@@ -154,17 +168,17 @@ RULES: list[Rule] = [
     _r("deprecated_type_columns", 21, "Columns use image, text or ntext", "D",
        ("database_catalog", "table_columns"),
        lambda t, c: oc.deprecated_type_columns(t.database_catalog, t.table_columns, c.corrected),
-       banded_effort(1, 1, 10, 2, 3, 2)),
+       banded_effort(1, 1, 10, 2, 3, 2), nest_by=("database",)),
     _r("unindexed_foreign_keys", 22, "Foreign keys without a supporting index", "P",
        ("database_catalog", "foreign_keys", "index_partitions", "table_columns"),
        lambda t, c: oc.unindexed_foreign_keys(t.database_catalog, t.foreign_keys,
                                               t.index_partitions, t.table_columns, c.corrected),
-       flat(3, 1, 1, 1)),
+       flat(3, 1, 1, 1), nest_by=("database_id", "database")),
     _r("large_heaps", 23, "Large tables without a clustered index", "D",
        ("database_catalog", "index_partitions", "table_columns"),
        lambda t, c: oc.large_heaps(t.database_catalog, t.index_partitions, t.table_columns,
                                    c.heap_rows_threshold),
-       banded_effort(2, 2, 5, 2, 3, 3)),
+       banded_effort(2, 2, 5, 2, 3, 3), nest_by=("database_id", "database")),
     _r("identity_near_overflow", 24, "Identity columns near their type's limit", "D",
        ("database_catalog", "table_columns"),
        lambda t, c: oc.identity_near_overflow(t.database_catalog, t.table_columns,
@@ -173,10 +187,11 @@ RULES: list[Rule] = [
        lambda t, c: oc.sequence_near_overflow(t.database_catalog), flat(3, 1, 1, 1)),
     _r("fragmented_indexes", 26, "Large indexes are heavily fragmented", "P",
        ("database_catalog", "index_partitions"), _fragmentation, _fragmentation_grade,
-       stats=_fragmentation_stats),
+       stats=_fragmentation_stats, nest_by=("database_id",)),
     _r("tempdb_file_count", 27, "Temp database data file count", "P", ("db_files", "instances"),
        lambda t, c: tc.tempdb_file_count(t.db_files, t.instances), _file_count_grade,
-       measure=lambda: F.when(F.col("risk_label").isNotNull(), 1).otherwise(0)),
+       measure=lambda: F.when(F.col("risk_label").isNotNull(), 1).otherwise(0),
+       corrected_grade=_corrected_file_count_grade),
     _r("tempdb_unequal_files", 28, "Temp database data files differ in size", "P", ("db_files",),
        lambda t, c: tc.tempdb_unequal_files(t.db_files), flat(3, 2, 2, 1)),
     _r("tempdb_on_system_drive", 29, "Temp database files on the C drive", "P", ("db_files",),
@@ -185,10 +200,10 @@ RULES: list[Rule] = [
        ("db_files",), lambda t, c: tc.tempdb_shared_drive(t.db_files), flat(3, 2, 2, 1)),
     _r("tempdb_uneven_growth", 31, "Temp database files may not grow together", "P",
        ("instances", "configurations"),
-       lambda t, c: tc.tempdb_uneven_growth(t.instances, t.configurations), _setting_grade),
+       lambda t, c: tc.tempdb_uneven_growth(t.instances, t.configurations, c.corrected), _setting_grade),
     _r("tempdb_mixed_extents", 32, "Temp database allocates mixed extents", "P",
        ("instances", "configurations", "database_catalog"),
-       lambda t, c: tc.tempdb_mixed_extents(t.instances, t.configurations, t.database_catalog),
+       lambda t, c: tc.tempdb_mixed_extents(t.instances, t.configurations, t.database_catalog, c.corrected),
        _setting_grade),
 ] + [
     _r(check, 33 + i, f"Cached plans: {check[len('plans_'):].replace('_', ' ')}", "D",
@@ -202,25 +217,28 @@ RULES: list[Rule] = [
     _r("mainstream_support_ended", 52, "Mainstream support has ended", "PD",
        ("instances", "release_pages"),
        lambda t, c: sc.mainstream_support_ended(t.instances, t.release_pages), _support_grade,
-       stats=_support_stats("mainstream_end_year")),
+       stats=_support_stats("mainstream_end_year"), corrected_grade=_corrected_support_grade(2)),
     _r("extended_support_ended", 53, "Extended support has ended", "PD",
        ("instances", "release_pages"),
        lambda t, c: sc.extended_support_ended(t.instances, t.release_pages), _support_grade,
-       stats=_support_stats("extended_end_year")),
+       stats=_support_stats("extended_end_year"), corrected_grade=_corrected_support_grade(3)),
 ]
 
 RULES_BY_KEY = {r.key: r for r in RULES}
 
 
-def select_rules(keys: Iterable[str] | None = None) -> list[Rule]:
-    """All rules, or the named ones in check order."""
+def select_rules(keys: Iterable[str] | None = None, own: Sequence[Rule] = ()) -> list[Rule]:
+    """All rules with the caller's `own` ones, or the named ones of them, in check order."""
+    rules = [*RULES, *own]
+    known = {r.key for r in rules}
+    if len(known) < len(rules):
+        raise ValueError("each check needs a key of its own")
     if keys is None:
-        return list(RULES)
+        return rules
     wanted = set(keys)
-    unknown = wanted - set(RULES_BY_KEY)
-    if unknown:
-        raise KeyError(f"unknown checks: {sorted(unknown)}")
-    return [r for r in RULES if r.key in wanted]
+    if wanted - known:
+        raise KeyError(f"unknown checks: {sorted(wanted - known)}")
+    return [r for r in rules if r.key in wanted]
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -239,7 +257,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return level[0]
 
 
-def plan_violation_rows(t, checks: Sequence[str]) -> DataFrame:
+def plan_violation_rows(t, cfg: AuditConfig, checks: Sequence[str]) -> DataFrame:
     """Violation rows of the plan checks, all read from one pass over the counts.
 
     Each plan check's violation is its snapshot's plan count, so one row per
@@ -248,14 +266,15 @@ def plan_violation_rows(t, checks: Sequence[str]) -> DataFrame:
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("check_key"),
                                F.col(c).cast("bigint").alias("plan_count")) for c in checks])
-    return (shared_plan_counts(t).select(*K, F.inline(pairs))
+    return (shared_plan_counts(t, cfg).select(*K, F.inline(pairs))
             .filter(F.col("plan_count") > 0)
-            .select(*K, "check_key", F.to_json(F.struct("plan_count")).alias("row"),
+            .select(*K, "check_key", F.lit(None).cast("string").alias("parent"),
+                    F.to_json(F.struct("plan_count")).alias("row"),
                     F.col("plan_count").alias("mv")))
 
 
 def all_violation_rows(t, cfg: AuditConfig, rules: Sequence[Rule]) -> DataFrame:
-    """Every selected rule's violations as (K, check_key, row, mv), in one frame."""
+    """Every selected rule's violations as (K, check_key, parent, row, mv), in one frame."""
     frames = []
     for r in rules:
         if r.key in PLAN_PATTERNS:
@@ -265,13 +284,17 @@ def all_violation_rows(t, cfg: AuditConfig, rules: Sequence[Rule]) -> DataFrame:
         frames.append(violation_rows(r, r.violations(t, cfg)))
     plan_checks = [r.key for r in rules if r.key in PLAN_PATTERNS]
     if plan_checks:
-        frames.append(plan_violation_rows(t, plan_checks))
+        frames.append(plan_violation_rows(t, cfg, plan_checks))
     return union_all(frames)
 
 
-def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = None) -> DataFrame:
+def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = None,
+               own: Sequence[Rule] = ()) -> DataFrame:
     """Findings of the selected checks for every snapshot in `instances`.
 
+    `own` are checks that the caller defines; they are graded, scored and
+    reported like the built-in ones.
+
     All rules' violation rows form one frame, and one aggregate folds their
     counts, measures and evidence, so every check runs once and nothing is
     cached beyond the run.  A check whose source could not be read for a
@@ -279,8 +302,11 @@ def run_checks(t, cfg: AuditConfig | None = None, keys: Iterable[str] | None = N
     leaves the score rather than passing silently.
     """
     cfg = cfg or AuditConfig()
-    rules = select_rules(keys)
-    own = {r.key: stats for r in rules if r.stats and (stats := r.stats(t, cfg)) is not None}
-    findings = grade_findings(t.instances.select(*K), rules, fold_rows(all_violation_rows(t, cfg, rules), rules), own)
+    rules = select_rules(keys, own)
+    if cfg.corrected:
+        rules = [replace(r, grade=r.corrected_grade or r.grade) for r in rules
+                 if r.key != "fragmented_indexes" or cfg.fragmentation_enabled]
+    stats = {r.key: frame for r in rules if r.stats and (frame := r.stats(t, cfg)) is not None}
+    findings = grade_findings(t.instances.select(*K), rules, fold_rows(all_violation_rows(t, cfg, rules), rules), stats)
     blocked = check_errors(t.instances, rules).select(*K, "check_key").distinct()
     return findings.join(blocked, K + ["check_key"], "left_anti")

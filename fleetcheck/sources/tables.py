@@ -36,16 +36,46 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
     Parquet and ORC exports are `<path>/<name>.<fmt>` (file or folder); JSON
     and CSV exports may be folders of parts.  A missing table raises, and so
-    does a Parquet or ORC export that lacks a declared column or has it with
+    does an export with a Parquet file (or an ORC export) that lacks a declared column or has it with
     another type, which would otherwise be read as NULL.
     """
     location = _locate(spark, path, name, fmt)
     reader = spark.read.schema(schemas.schema(name)).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    if fmt in ("parquet", "orc"):
+    table = reader.load(location)
+    if fmt == "parquet":
+        _check_every_file(spark, table.inputFiles(), name)
+    elif fmt == "orc":
         _require_columns(spark.read.format(fmt).load(location).schema, StructType.fromDDL(schemas.schema(name)), name)
-    return reader.load(location)
+    return table
+
+
+def _check_every_file(spark: SparkSession, files: list[str], name: str) -> None:
+    """Hold the schema in each Parquet file's footer against the declared one.
+
+    Footers are read by a pool of threads, a few KB each, and files with equal
+    schemas are checked once.
+    """
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    configuration = jvm.org.apache.hadoop.conf.Configuration(context)
+    configuration.setInt("parquet.metadata.read.parallelism", 32)
+    statuses = jvm.java.util.ArrayList()
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        statuses.add(path.getFileSystem(configuration).getFileStatus(path))
+    footers = jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(configuration, statuses, True)
+    example = {}
+    for footer in footers:
+        example[footer.getParquetMetadata().getFileMetaData().getSchema().toString()] = footer.getFile().toString()
+    for schema, file in example.items():
+        if (name, schema) not in _right:
+            _require_columns(spark.read.parquet(file).schema, StructType.fromDDL(schemas.schema(name)), f"{name} ({file})")
+            _right.add((name, schema))
+
+
+#: Tables and file schemas that match.
+_right: set[tuple[str, str]] = set()
 
 
 def _require_columns(found: StructType, declared: StructType, name: str) -> None:

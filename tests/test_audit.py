@@ -106,7 +106,7 @@ def test_plan_rows_from_one_pass_equal_the_checks_one_by_one(spark, data_dir):
     from fleetcheck.functions.showplan import PLAN_PATTERNS
     t = load_tables(spark, os.path.join(data_dir, "odd"))
     cfg = AuditConfig()
-    one_pass = sorted(plan_violation_rows(t, list(PLAN_PATTERNS)).collect())
+    one_pass = sorted(plan_violation_rows(t, cfg, list(PLAN_PATTERNS)).collect())
     singly = sorted(r for c in PLAN_PATTERNS
                     for r in violation_rows(RULES_BY_KEY[c], RULES_BY_KEY[c].violations(t, cfg)).collect())
     assert one_pass == singly and len(one_pass) > 0

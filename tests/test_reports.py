@@ -176,12 +176,12 @@ def test_xml_evidence_holds_the_same_rows_as_the_json_evidence(spark, path):
     import json
     import xml.etree.ElementTree as ET
     from fleetcheck.config import AuditConfig
-    from fleetcheck.operators.grading import evidence_rows, evidence_xml, nest_evidence
+    from fleetcheck.operators.grading import evidence_xml, nest_evidence, violation_rows
     from fleetcheck.plans.audit import RULES_BY_KEY
     key = "compat_level_mismatch"
     v = RULES_BY_KEY[key].violations(load_tables(spark, path), AuditConfig())
     as_json = {(r.instance_id, r.snapshot_ts): r.evidence
-               for r in nest_evidence(evidence_rows(key, v)).collect()}
+               for r in nest_evidence(violation_rows(RULES_BY_KEY[key], v)).collect()}
     as_xml = {(r.instance_id, r.snapshot_ts): r.evidence_xml
               for r in evidence_xml(key, v).collect()}
     assert set(as_xml) == set(as_json) and len(as_xml) > 0
@@ -199,9 +199,11 @@ def test_evidence_holds_every_violation(spark):
     import json
     rows = spark.range(5000).selectExpr(
         "1L as instance_id", "timestamp'2026-07-01' as snapshot_ts", "'large_heaps' as check_key",
-        "to_json(struct(id)) as row")
+        "'{\"database\":\"a\"}' as parent", "to_json(struct(id)) as row", "1L as mv")
     [finding] = nest_evidence(rows).collect()
-    assert sorted(r["id"] for r in json.loads(finding.evidence)) == list(range(5000))
+    [database] = json.loads(finding.evidence)
+    assert database["database"] == "a"
+    assert sorted(r["id"] for r in database["objects"]) == list(range(5000))
 
 
 def test_a_second_audit_in_one_session_sees_new_files(spark, path, tmp_path):
