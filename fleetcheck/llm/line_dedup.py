@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetcheck.llm.components import connected_components
-from fleetcheck.llm.storage import keep
+from fleetcheck.llm.storage import keep, settled
 
 _BANDS = 5
 _BAND_ROWS = 2
+#: Buckets of up to so many lines are compared line by line.
+_FEW = 4
 #: Shingles are cut from pieces of a line that start so many characters apart: reaching a character
 #: takes time in proportion to its place, which would add up in very long lines.
 _STRIDE = 32
@@ -37,18 +38,22 @@ def _shingles(line: Column, length: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{length}}}))."), 1))
 
 
-def _banded(lines: DataFrame, length: int) -> DataFrame:
-    """Rows (line_key, band) with each band's key: the hash of the smallest shingle hashes under the band's own orders.
+def _hashes(lines: DataFrame, length: int) -> DataFrame:
+    """Rows (line_key, hash) for the shingles at every place of each line.
 
     A row for each shingle and an aggregate take far less time than functions over arrays.
     """
     pieces = lines.select("line_key", F.explode(_pieces(_plain("line"), length)).alias("piece"))
     starts = F.sequence(F.lit(1), F.length("piece") - (length - 1))
-    shingles = pieces.select("line_key", "piece", F.explode(starts).alias("at")).select(
+    return pieces.select("line_key", "piece", F.explode(starts).alias("at")).select(
         "line_key", F.xxhash64(F.substring("piece", F.col("at"), F.lit(length))).alias("hash"))
+
+
+def _banded(lines: DataFrame, length: int) -> DataFrame:
+    """Rows (line_key, band) with each band's key: the hash of the smallest shingle hashes under the band's own orders."""
     # Flipping fixed random bits puts the hashes in another order.
     flips = [(order + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for order in range(_BANDS * _BAND_ROWS)]
-    smallest = shingles.groupBy("line_key").agg(
+    smallest = _hashes(lines, length).groupBy("line_key").agg(
         *(F.min(F.col("hash").bitwiseXOR(F.lit(bits))).alias(f"order_{i}") for i, bits in enumerate(flips)))
     keys = (F.xxhash64(F.lit(band), *(f"order_{band * _BAND_ROWS + row}" for row in range(_BAND_ROWS)))
             for band in range(_BANDS))
@@ -75,37 +80,50 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int
     return counted.where(F.col("shared") >= similarity * (F.col("n") - F.col("shared"))).select("a", "b")
 
 
+def _rare_partners(texts: DataFrame, length: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of lines that share one of their rarest shingles.
+
+    Lines that have a long passage in common but differ otherwise don't meet,
+    as its shingles aren't rare among them. Half of all shingles, chosen by their
+    hash, take part, so the limit is set lower. Each rare shingle pairs its lines
+    with one of them, another one for each shingle.
+    """
+    hashes = keep(_hashes(texts, length).where("hash % 2 = 0").distinct())
+    frequency = keep(hashes.groupBy("hash").agg(F.count("*").alias("lines")))
+    order = Window.partitionBy("line_key").orderBy("lines", "hash")
+    rarest = hashes.join(frequency, "hash").select(
+        "line_key", "hash", "lines", F.row_number().over(order).alias("rank"),
+        F.count("*").over(Window.partitionBy("line_key")).alias("n")).where(
+        F.col("rank") <= F.col("n") - F.ceil((similarity - 0.1) * F.col("n")) + 1).where("lines > 1")
+    rarest = keep(rarest.select("line_key", "hash"))
+    chosen = keep(rarest.groupBy("hash").agg(F.min(F.struct(F.xxhash64("line_key", "hash"), "line_key")).alias("first")))
+    return rarest.join(chosen.select("hash", F.col("first.line_key").alias("chosen")), "hash").where(
+        "line_key <> chosen").select(F.least("line_key", "chosen").alias("a"), F.greatest("line_key", "chosen").alias("b"))
+
+
+@settled
 def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, least_chars: int = 16) -> DataFrame:
     """Links (a, b) between the keys of different lines whose shingle sets have at least this Jaccard similarity.
 
-    Lines that share a band's key meet in a bucket. Some of them represent the
-    bucket, and all its lines are compared with these, by their whole sets. Lines
-    that match none choose new representatives, four times as many each time,
-    until every line has matched or has been a representative itself.
+    Lines that share a band's key meet in a bucket. In a small bucket each line
+    is compared with each other one. Lines of crowded buckets are compared where
+    they share rare shingles. Whole shingle sets decide in both cases.
     """
     lines = _lines(docs).where(_long_enough("line", least_chars))
     banded = keep(_banded(lines, shingle))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = keep(banded.groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1"))
     # Joins with a written table can be split where one key has very many rows.
-    buckets = keep(banded.join(keep(shared), "band"))
-    texts = keep(lines.select("line_key", "line").join(
-        keep(buckets.select("line_key").distinct()), "line_key", "left_semi").groupBy("line_key").agg(
-        _plain(F.first("line")).alias("line")).select(
+    buckets = keep(banded.join(shared, "band"))
+    copies = keep(lines.select("line_key", "line").join(keep(buckets.select("line_key").distinct()), "line_key", "left_semi"))
+    texts = keep(copies.groupBy("line_key").agg(_plain(F.first("line")).alias("line")).select(
         "line_key", "line", F.size(_shingles(F.col("line"), shingle)).alias("n")))
 
-    links, unmatched, n = [], buckets, 2
-    while not links or not unmatched.isEmpty():
-        group = F.pmod(F.xxhash64("line_key", F.lit(n)), F.lit(n))
-        chosen = keep(unmatched.groupBy("band", group.alias("group")).agg(F.min("line_key").alias("chosen")).drop("group"))
-        pairs = keep(buckets.join(chosen, "band").where("line_key <> chosen").select(
-            F.least("line_key", "chosen").alias("a"), F.greatest("line_key", "chosen").alias("b")).distinct())
-        found = _similar(pairs, texts, similarity, shingle)
-        links.append(found)
-        either = found.union(found.select("b", "a")).toDF("chosen", "line_key")
-        settled = chosen.join(either, "chosen").select("band", "line_key").union(chosen)
-        unmatched = keep(unmatched.join(settled.toDF("band", "line_key"), ["band", "line_key"], "left_anti"))
-        n *= 4
-    return reduce(DataFrame.union, links)
+    few = buckets.where(F.col("rows") <= _FEW)
+    of_a, of_b = (few.select("band", F.col("line_key").alias(side)) for side in "ab")
+    crowd = buckets.where(F.col("rows") > _FEW).select("line_key").distinct()
+    pairs = of_a.join(of_b, "band").where("a < b").select("a", "b").union(
+        _rare_partners(texts.join(crowd, "line_key", "left_semi"), shingle, similarity))
+    return _similar(keep(pairs.distinct()), texts, similarity, shingle)
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: int = 12,
@@ -114,16 +132,17 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, shingle: in
 
     Of each group of similar lines the first stays, in the order of doc_id, a
     hash of the text, and the line's place. Lines with fewer than `least_chars`
-    characters always stay, in any script. All columns are kept; `n_chars`, if there is
+    characters go only if they repeat exactly (letter case and outer spaces
+    aside); blank lines stay. All columns are kept; `n_chars`, if there is
     one, is set to the new length. A document whose every line goes keeps its
     row with an empty text; a null text stays null. Rows with the same id and
     text count as one document and keep the same lines.
     """
-    places = keep(_lines(docs).where(_long_enough("line", least_chars)).select(
-        "line_key", "doc_id", "text_key", "line_no"))
     roots = connected_components(line_links(docs, similarity, shingle, least_chars))
+    places = _lines(docs).where(_long_enough("line", 1)).select(
+        "line_key", F.struct("doc_id", "text_key", "line_no").alias("place"))
     groups = keep(places.join(roots, F.col("line_key") == F.col("node"), "left").select(
-        F.coalesce("root", "line_key").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("place")))
+        F.coalesce("root", "line_key").alias("group"), "place"))
     firsts = keep(groups.groupBy("group").agg(
         F.min("place").alias("first"), F.max("place").alias("last")).where("first < last"))
     repeated = groups.join(firsts, "group").where("place > first").groupBy("place.doc_id", "place.text_key").agg(

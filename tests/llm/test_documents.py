@@ -73,7 +73,7 @@ def test_repeated_lines_keep_their_first_place(spark):
     rows = [(2, f"{other}\n{near}\nshort line", "a"), (1, f"{line}\nshort line", "b"), (3, line, "c"), (4, None, "d"), (5, "", "e")]
     table = spark.createDataFrame(rows, "doc_id long, text string, line string")
     found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
-    assert found == {1: f"{line}\nshort line", 2: f"{other}\nshort line", 3: "", 4: None, 5: ""}
+    assert found == {1: f"{line}\nshort line", 2: other, 3: "", 4: None, 5: ""}
 
 
 def kept_lines(spark, lines):
@@ -81,6 +81,31 @@ def kept_lines(spark, lines):
     return {r.doc_id for r in line_dedup.without_repeated_lines(table).collect() if r.text}
 
 
+def test_near_lines_are_found_as_by_all_pairs(spark):
+    rng = random.Random(13)
+    passages, lines = [sentence(rng, 20) for _ in range(5)], []
+    for _ in range(60):
+        line = f"{rng.choice(passages)} {sentence(rng, rng.randint(3, 25))}"
+        for _ in range(rng.randint(1, 5)):
+            lines.append(line)
+            words = line.split()
+            words[rng.randrange(len(words))] = "edit"
+            line = " ".join(words)
+    lines += [lines[3], lines[3].upper(), "", " ", "a", "a"]
+    sets = [{line.lower().strip()[i:i + 12] for i in range(len(line.strip()) - 11)} for line in lines]
+    pairs = {(a, b) for a, b in combinations(range(len(lines)), 2) if lines[a].strip() and (
+        lines[a].lower() == lines[b].lower() or sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))}
+    root = list(range(len(lines)))
+    for a, b in pairs:
+        root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    expected = {i for i, r in enumerate(root) if i == r and lines[i].strip()}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.doc_id for r in line_dedup.without_repeated_lines(table).collect() if r.text.strip()}
+    # No line goes without a similar one, and nearly all repeated lines go.
+    assert expected <= kept
+    assert len(kept - expected) <= 0.02 * (len(lines) - len(expected))
+
+
 def test_lines_that_differ_inside_long_words_stay(spark):
     link = "See the full yearly report here: https://www.example.com/"
     assert kept_lines(spark, [link + "storms-on-the-north-coast", link + "bread-prices-in-spring"]) == {0, 1}
@@ -89,7 +114,7 @@ def test_lines_that_differ_inside_long_words_stay(spark):
 def test_repeated_lines_without_spaces_go(spark):
     # A paragraph made up for the test.
     line = "".join(chr(0x4E00 + random.Random(7).randrange(5000) + i) for i in range(200))
-    assert kept_lines(spark, [line, line, line[:150] + "\u4e00" + line[151:], line[::-1], "short line", "short line"]) == {0, 3, 4, 5}
+    assert kept_lines(spark, [line, line, line[:150] + "\u4e00" + line[151:], line[::-1], "short line", "short linE", "short lines"]) == {0, 3, 4, 6}
 
 
 def test_near_copies_in_crowded_buckets_go(spark):
