@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,8 +20,8 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: or dbPassword; the short names need a border before them, because they also end common words.
 _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?"""
-    r"""|(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))(?:pass|login))["']?\s{0,4}(?::=|=>|[:=]|\bis\b)\s{0,4}["'`]?"""
-    r"""([^\s"'`<>,;]{8,})""", re.IGNORECASE | re.ASCII)
+    r"""|(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z]))(?:pass|login))["']?\s{0,4}(?::=|=>|[:=]|\bis\b)\s{0,4}"""
+    r"""(?:"([^\s"]{8,})"|'([^\s']{8,})'|`([^\s`]{8,})`|["'`]?([^\s"'`<>,;]{8,}))""", re.IGNORECASE | re.ASCII)
 #: What may follow a value without being part of it: closing brackets, and further fields of a web address.
 _AFTER = re.compile(r"[)\]}]*(?:&[\w.-]+=.*)?", re.ASCII)
 
@@ -97,15 +98,19 @@ def secret_spans(text: str | None, ranks: dict[str, int], least_bits: float) ->
     `assign` is a value of 8 or more characters assigned to a credential's name,
     `access` an access key of 16 or more, `hex` 32 or more hexadecimal digits,
     and `strong` a value in a credential context that none of those covers whole
-    and that takes at least `least_bits` bits to guess.
+    and that takes at least `least_bits` bits to guess. A value in quotes ends
+    with them, any other at white space, a quote, a comma or a semicolon.
     """
     text = text or ""
-    found = [("assign", *m.span()) for m in _ASSIGNED.finditer(text) if len(m[2]) >= 8]
-    found += [("access", *m.span()) for m in _ACCESS_KEY.finditer(text)]
-    found += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    base = [[("assign", *m.span()) for m in _ASSIGNED.finditer(text) if len(m[2]) >= 8],
+            [("access", *m.span()) for m in _ACCESS_KEY.finditer(text)], [("hex", *m.span()) for m in _HEX.finditer(text)]]
+    found = [span for spans in base for span in spans]
+    starts = [[a for _, a, _ in spans] for spans in base]
     for m in _CONTEXT.finditer(text):
-        start, end = m.span(1)
-        known = any(a <= start < b and (b >= end or _AFTER.fullmatch(text, b, end)) for _, a, b in found)
+        start, end = m.span(m.lastindex)
+        # Spans of one kind don't overlap, so only the last one that starts before the value can cover it.
+        before = [spans[i - 1][2] for spans, own in zip(base, starts, strict=True) if (i := bisect_right(own, start))]
+        known = any(start < b and (b >= end or _AFTER.fullmatch(text, b, end)) for b in before)
         if not known and guess_bits(text[start:end], ranks) >= least_bits:
             found.append(("strong", start, end))
     kinds = ("assign", "access", "hex", "strong")

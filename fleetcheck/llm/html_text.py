@@ -22,7 +22,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""",
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-_VOID = frozenset("area base col embed hr img input link meta param source track wbr br p li dt dd option".split())
+_VOID = frozenset("area base col embed hr img input link meta param source track wbr br p dt dd option".split())
 #: Elements, and words in class, id or role, that mark what surrounds an article.
 _FRAME_TAGS = frozenset("head nav header footer aside form dialog menu".split())
 _FRAME_NAMES = frozenset(
@@ -33,8 +33,11 @@ _FRAME_NAMES = frozenset(
 _OTHER_TEXTS = _FRAME_TAGS - {"form"} | frozenset(
     "ad ads advert adverts advertisement comment comments complementary disqus footer menu nav navbar navigation promo "
     "promoted related replies sidebar sponsor sponsored widget".split())
-#: Names that tell how a page is laid out, such as has-sidebar, and not what an element holds.
-_LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*", re.IGNORECASE)
+#: Names that tell a page's layout, topic or state, such as has-sidebar, tag-cookies and comments-open, and not what
+#: an element holds.
+_LAYOUT = re.compile(
+    r"(?<![\w-])(?:(?:has|no|with|without|tags?|category|cat|topic|label|status|type|format|keyword)[-_][\w-]*"
+    r"|[\w-]*[-_](?:open|opened|closed|enabled|disabled|allowed|on|off))(?![\w-])", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -63,6 +66,7 @@ def text_blocks(page: str | None) -> list[Block]:
     outside = ("", False, False, False, 0)
     forms, in_forms = 0, []
     words: list[str] = []
+    marked = False  # whether a paragraph's own names mark it as frame
     linked, in_link, heading, at = 0, False, False, 0
     parts: list[str] = []
 
@@ -76,7 +80,7 @@ def text_blocks(page: str | None) -> list[Block]:
         if words:
             _, article, frame, _, form = around[-1] if around else outside
             in_forms.append(form)
-            blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), heading, article, frame))
+            blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), heading, article, frame or marked))
         parts.clear()
         linked, in_link = 0, False
 
@@ -93,15 +97,24 @@ def text_blocks(page: str | None) -> list[Block]:
         if not name:
             continue
         close()
+        marked = False
         heading = not tag[2] and name in ("h1", "h2", "h3", "h4", "h5", "h6")
         if tag[2]:
             open_at = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] == name), None)
             if open_at is not None:
                 del around[open_at:]
-        elif name not in _VOID and not tag[4].endswith("/"):
+            continue
+        names = set(re.split(r"[^a-z]+", _LAYOUT.sub(" ", " ".join(_NAMES.findall(tag[4]))).lower()))
+        if name in _VOID:
+            marked = bool(names & _FRAME_NAMES)
+        elif not tag[4].endswith("/"):
+            if name == "li":  # ends the item before it
+                tags = [a[0] for a in around]
+                last = len(tags) - 1 - tags[::-1].index("li") if "li" in tags else len(tags)
+                if not {"ul", "ol"} & set(tags[last:]):
+                    del around[last:]
             _, article, frame, others, form = around[-1] if around else outside
-            names = set(re.split(r"[^a-z]+", _LAYOUT.sub(" ", " ".join(_NAMES.findall(tag[4]))).lower()))
-            if name in ("html", "body"):
+            if name in ("html", "body") or name == "article" and not article and not others:
                 names = set()
             if name == "main" or name == "article" and not article and not others:
                 frame, others, form = False, False, 0

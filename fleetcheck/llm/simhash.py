@@ -183,10 +183,9 @@ def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Dat
     component without any id keeps its row with the smallest text hash.
     """
     groups = near_duplicates(docs, shingle, radius)
+    # As text an id is never null, so the join and the last step deal rows by the same two columns, and texts move once.
     stays = keep(groups.groupBy("component").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("row")).select(
-        F.col("row.doc_id").alias("stay_id"), F.col("row.text_key").alias("stay_key")))
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))
-    kept = rows.join(stays, F.col("doc.doc_id").eqNullSafe(F.col("stay_id")) & (F.col("text_key") == F.col("stay_key")))
-    # Equal rows share a partition by now, as both sides were dealt by these columns.
-    return kept.dropDuplicates(["stay_id", "stay_key"]).select("doc.*")
+        F.to_json(F.struct("row.doc_id")).alias("id_key"), "row.text_key"))
+    rows = docs.select(F.struct("*").alias("doc"), F.to_json(F.struct("doc_id")).alias("id_key"), F.xxhash64("text").alias("text_key"))
+    return rows.join(stays, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"]).select("doc.*")

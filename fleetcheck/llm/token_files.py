@@ -16,6 +16,7 @@ without any other file.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -83,14 +84,21 @@ def encode(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[byt
     return words.astype(">u4").tobytes(), starts[::STRIDE]
 
 
+@lru_cache(maxsize=1)
+def _decoding_table(code_lengths: bytes) -> np.ndarray:
+    """The id whose code starts each pattern of as many bits as the longest code has."""
+    lengths = np.frombuffer(code_lengths, np.uint8)
+    order, _ = canonical_codes(lengths)
+    deepest = int(lengths.max())
+    table = np.repeat(order, 1 << (deepest - lengths[order].astype(np.int64)))
+    return np.append(table, np.zeros((1 << deepest) - len(table), table.dtype)).astype(np.uint32)
+
+
 def decode(bits: bytes, checkpoints: np.ndarray, n: int, lengths: np.ndarray) -> np.ndarray:
     """The block's `n` ids. All stretches between checkpoints are decoded side by side, by table lookup."""
-    order, _ = canonical_codes(lengths)
     if not n:
         return np.zeros(0, np.uint32)
-    deepest = int(lengths.max())
-    table = np.repeat(order, 1 << (deepest - lengths[order].astype(np.int64)))
-    table = np.append(table, np.zeros((1 << deepest) - len(table), table.dtype)).astype(np.uint32)
+    deepest, table = int(lengths.max()), _decoding_table(lengths.astype(np.uint8).tobytes())
     words = np.frombuffer(bits, ">u4").astype(np.uint64)
     pairs = (words[:-1] << np.uint64(32)) | words[1:]
     at = checkpoints.astype(np.int64)
@@ -107,20 +115,28 @@ def decode(bits: bytes, checkpoints: np.ndarray, n: int, lengths: np.ndarray) ->
 
 
 def _tokenise(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int) -> DataFrame:
-    """Blocks of whole documents with their raw ids; parts and the blocks in them ascend by doc_id."""
+    """Blocks of whole documents with their raw ids; parts and the blocks in them ascend by doc_id.
+
+    The last row of a part has no documents but the number of each id in the part.
+    """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before, part = word_encoder(definition.value), 0, TaskContext.get().partitionId()
-        doc_ids, ids, size, id_type = [], [], 0, None
+        doc_ids, ids, size, id_type, total = [], [], 0, None, np.zeros(0, np.int64)
+        names = ["part", "before", "doc_ids", "n_tokens", "planes", "used", "times"]
 
         def row() -> pa.RecordBatch:
+            nonlocal total
+            counts = np.bincount(np.concatenate(ids), minlength=len(total))
+            counts[:len(total)] += total
+            total = counts
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([doc_ids], pa.list_(id_type)),
                  pa.array([[len(x) for x in ids]], pa.list_(pa.int64())),
-                 pa.array([np.concatenate(ids).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary())],
-                names=["part", "before", "doc_ids", "n_tokens", "planes"])
+                 pa.array([np.concatenate(ids).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),
+                 pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.list_(pa.int64()))], names=names)
 
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
@@ -133,10 +149,16 @@ def _tokenise(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int) -> D
                     doc_ids, ids, size, before = [], [], 0, before + size
         if ids:
             yield row()
+        if id_type is not None:
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([before]), pa.nulls(1, pa.list_(id_type)), pa.nulls(1, pa.list_(pa.int64())),
+                 pa.nulls(1, pa.binary()), pa.array([used]), pa.array([total[used]])], names=names)
 
     ordered = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     return ordered.repartitionByRange("doc_id", "text_key").sortWithinPartitions("doc_id", "text_key").mapInArrow(
-        blocks, f"part int, before long, doc_ids array<{kind}>, n_tokens array<long>, planes binary")
+        blocks, f"part int, before long, doc_ids array<{kind}>, n_tokens array<long>, planes binary, "
+                "used array<long>, times array<long>")
 
 
 def _ids(planes: bytes) -> np.ndarray:
@@ -152,20 +174,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     id in the order of a hash of their text. A null text counts as empty. Codes
     come from the counts of all ids of the table.
     """
-    blocks = keep(_tokenise(docs, tokenizer, end_id, block_ids))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for planes in batch["planes"]:
-                new = np.bincount(_ids(planes.as_py()), minlength=len(total))
-                new[:len(total)] += total
-                total = new
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
-
+    tokenised = keep(_tokenise(docs, tokenizer, end_id, block_ids))
+    blocks = tokenised.where("planes IS NOT NULL").drop("used", "times")
     # One row for each id of the vocabulary.
-    rows = blocks.select("planes").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = tokenised.where("planes IS NULL").select(F.inline(F.arrays_zip("used", "times"))).toDF("id", "n").groupBy(
+        "id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(1 + max((r.id for r in rows), default=0), np.int64)
     counts[[r.id for r in rows]] = [r.n for r in rows]
     lengths = code_lengths(counts)

@@ -64,8 +64,10 @@ class WordEncoder:
         return [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def _learn(self, words: set[str]) -> None:
-        # Marks after a letter are tokens of their own, so "word," is "word" and ",".
-        stems = {w: stem if (stem := w.rstrip(self._marks))[-1:].isalpha() else w for w in words}
+        # Marks after a letter are tokens of their own, so "word," is "word" and ",". Letters that become
+        # several characters in lower case may end with one that isn't a letter, so their words stay whole.
+        stems = {w: stem if (stem := w.rstrip(self._marks))[-1:].isalpha() and len(stem.lower()) == len(stem) else w
+                 for w in words}
         new = {s for s in stems.values() if s not in self._ids}
         new |= {tail for w, stem in stems.items() if (tail := w[len(stem):]) and tail not in self._ids}
         letters = [s for s in new if s.isalpha() and max(s) < "\u0100"]

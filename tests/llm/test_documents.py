@@ -159,6 +159,7 @@ def test_secrets_behind_longer_names_and_past_known_parts():
         ("assign", "password=correctHorse9"), ("strong", "correctHorse9!Zx#kQ2")]
     assert found("(/a?token=x8Kq2vPz7Lm&page=2)") == [("assign", "token=x8Kq2vPz7Lm")]
     assert found("compass: x8Kq!2vPz7Lm") == []
+    assert found('db_password="k9#Lp,2vXq!8Rt" then') == [("strong", "k9#Lp,2vXq!8Rt")]
 
 
 def test_main_text_of_pages(spark):
@@ -169,6 +170,16 @@ def test_main_text_of_pages(spark):
     assert found == {1: ("A & B\nOne two three\nFour", 24), None: ("", 0), 2: ("", 0)}
 
 
+def test_topics_and_states_of_posts_are_no_frames():
+    tree = html_text.trained_tree()
+    text = "The council will plant forty lime trees along the river before the end of the winter."
+    for name in ("article class='post tag-cookies'", "article class='post comments-open'", "div class='post category-social'"):
+        assert html_text.main_text(f"<body><nav>Home</nav><{name}><p>{text}</p><p>{text}</p></{name.split()[0]}></body>", tree) == f"{text}\n{text}"
+    page = (f"<article><p>{text}</p><p class='advert'>Buy our new lime trees now, at half the price until Sunday</p><p>{text}</p></article>"
+            "<ul><li class='comment'><p>I would rather have had some more oaks than limes</p><li class=comment>So would I, and many more of them</ul>")
+    assert html_text.main_text(page, tree) == f"{text}\n{text}"
+
+
 def test_page_wide_frame_words_and_forms_keep_the_text():
     tree = html_text.trained_tree()
     text = ("The council will plant forty lime trees along the river before the end of the winter.",

@@ -1,5 +1,6 @@
 """Token ids, packing and token files against the tokenizer itself. All texts are made up for the tests."""
 
+import random
 from collections import Counter
 from zlib import crc32
 
@@ -32,6 +33,14 @@ def test_words_give_the_ids_of_the_whole_text():
     assert [encoder.encode(t).tolist() for t in TEXTS] == [ids[:-1] for ids in expected(0)]
 
 
+def test_random_texts_give_the_ids_of_the_whole_text():
+    rng, encoder, tokenizer = random.Random(8), WordEncoder(tokenizer_file()), Tokenizer.from_str(tokenizer_file())
+    assert encoder.encode("HABERLERİ, İ.").tolist() == tokenizer.encode("HABERLERİ, İ.", add_special_tokens=False).ids
+    for _ in range(3000):
+        text = "".join(rng.choices("aeZİıßéŉ\u0307\u0301 \u00a0\u2003\t\n,.'-!?19", k=rng.randint(1, 14)))
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_every_piece_has_one_place_without_gaps(docs):
     rows = packing.pack_documents(docs, tokenizer_file(), capacity=4096).collect()
     pieces = [(None if i == 3 else i, at // 4096, at, len(ids[at:at + 4096]), crc32(np.array(ids[at:at + 4096], "<u4")))
