@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetcheck.config import AuditConfig
 from fleetcheck.functions.columns import K, setting_key
 from fleetcheck.operators import (database_checks as dc, history, instance_checks as ic,
-                                  object_checks as oc, plan_cache as pc, profile, report,
+                                  error_log, object_checks as oc, plan_cache as pc, profile, report,
                                   scope, settings, support_checks as sc, tempdb_checks as tc,
                                   versions)
 from fleetcheck.operators.grading import (Rule, check_errors as _check_errors,
@@ -326,6 +326,11 @@ def identity_exhaustion_forecast(spark, path):
 
 
 def missing_index_suggestions(spark, path): return pc.missing_index_suggestions(_t(spark, path).cached_plans)
+def plan_table_access(spark, path): return pc.plan_table_access(_t(spark, path).cached_plans)
+def adhoc_query_families(spark, path): return pc.adhoc_query_families(_t(spark, path).cached_plans)
+def configuration_outliers(spark, path): return settings.configuration_outliers(_t(spark, path).configurations)
+def redundant_indexes(spark, path): return oc.redundant_indexes(_t(spark, path).index_partitions)
+def error_log_patterns(spark, path): return error_log.error_log_patterns(_t(spark, path).raw("error_log"))
 
 
 # Jobs that write tables.  Their output goes to a fresh folder under the
@@ -340,6 +345,11 @@ def audit_results_write(spark, path):
     return results.audit_results_write(spark, path, output_folder(spark, "audit-results"))
 
 
+def client_report(spark, path):
+    """Writes each snapshot's health report as a web page and returns the pages."""
+    return results.client_report(spark, path, output_folder(spark, "client-report"))
+
+
 def violations_tables(spark, path):
     """Writes every check's violation rows beside the findings and summarises them."""
     return results.violations_tables(spark, path, output_folder(spark, "violations"))

@@ -7,7 +7,7 @@ spreads a hot instance's catalog rows evenly over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import (K, explode_entries, hundredths_to_percent, is_false,
@@ -235,3 +235,26 @@ def fragmented_indexes(database_catalog: DataFrame, index_partitions: DataFrame,
             .join(in_scope(database_catalog, "maintainable").select(*DB), DB, "left_semi")
             .select(*DB, "object_id", "index_id", "index_name", "page_count",
                     "avg_fragmentation_in_percent"))
+
+
+def redundant_indexes(index_partitions: DataFrame) -> DataFrame:
+    """Nonclustered indexes whose key columns another enabled index of the table starts with, and their pages.
+
+    Each index offers every beginning of its key columns, and an index is
+    redundant if the longest list offered for its own columns comes from
+    another one.  So indexes are never compared in pairs.
+    """
+    table = DB + ["object_id"]
+    facts = F.struct("index_name", "index_type", "is_disabled", "key_column_ids")
+    indexes = (index_partitions.groupBy(*table, "index_id")
+               .agg(F.min_by(facts, "partition_number").alias("i"), F.sum("page_count").alias("page_count"))
+               .select(*table, "index_id", "page_count", "i.*")
+               .filter(~F.col("is_disabled") & F.col("index_type").isin(1, 2) & (F.size("key_column_ids") > 0)))
+    columns = F.size("key_column_ids")
+    offered = indexes.select("*", F.explode(F.sequence(F.lit(1), columns)).alias("length")).withColumn(
+        "beginning", F.slice("key_column_ids", 1, F.col("length")))
+    longest_first = F.struct(columns.alias("columns"), (-F.col("index_id")).alias("id"))
+    same_beginning = Window.partitionBy(*table, "beginning")
+    return (offered.withColumn("covered_by", -F.max(longest_first).over(same_beginning)["id"])
+            .filter((F.col("length") == columns) & (F.col("index_type") == 2) & (F.col("covered_by") != F.col("index_id")))
+            .select(*table, "index_id", "index_name", "covered_by", "page_count"))

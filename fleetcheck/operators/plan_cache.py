@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcheck.functions.columns import K
+from fleetcheck.functions.plan_contents import query_shape_udf, table_reads_udf
 from fleetcheck.functions.showplan import (ELIGIBLE_CACHE_TYPES, ELIGIBLE_OBJECT_TYPES,
                                            FLAG_ORDER, PLAN_PATTERNS, SUGGESTIONS, read_plan_udf, xpath_flags)
 
@@ -25,7 +26,7 @@ def eligible_plans(cached_plans: DataFrame) -> DataFrame:
             .filter(F.col("query_plan").isNotNull()
                     & F.col("cacheobjtype").isin(ELIGIBLE_CACHE_TYPES)
                     & F.col("objtype").isin(ELIGIBLE_OBJECT_TYPES))
-            .select(*K, "plan_handle", "usecounts", "query_plan"))
+            .select(*K, "plan_handle", "usecounts", "query_plan", "objtype", "database_id", "size_in_bytes"))
 
 
 def parsed_plans(cached_plans: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -70,6 +71,43 @@ def missing_index_suggestions(cached_plans: DataFrame, tasks: int | None = None)
         F.sum(F.col("usecounts") * F.col("impact") / 100).alias("benefit"))
 
 
+def plan_table_access(cached_plans: DataFrame) -> DataFrame:
+    """The tables that cached plans read, per snapshot, weighed by how often plans that scan them or look rows up ran.
+
+    A plan counts once for a table, however often it reads it; copies of a
+    plan row count once.
+    """
+    table = ["database", "schema_name", "table_name"]
+    per_plan = (eligible_plans(cached_plans)
+                .select(*K, "plan_handle", "usecounts", table_reads_udf("query_plan").alias("reads"))
+                .select(*K, "plan_handle", "usecounts", F.inline("reads"))
+                .groupBy(*K, "plan_handle", *table)
+                .agg(*[F.max(c).alias(c) for c in ("usecounts", "scans", "looks_up")]))
+
+    def executions_if(flag: str):
+        return F.sum(F.when(F.col(flag), F.col("usecounts")).otherwise(0))
+    return per_plan.groupBy(*K, *table).agg(
+        F.count("*").alias("plans"), F.sum("usecounts").alias("executions"),
+        executions_if("scans").alias("scan_executions"), executions_if("looks_up").alias("lookup_executions"))
+
+
+def adhoc_query_families(cached_plans: DataFrame) -> DataFrame:
+    """Cached ad hoc plans by the query they share once literals are left out, per snapshot and database.
+
+    Many single-use plans in one family show a query that should take
+    parameters.  Plans without a statement text are left out; copies of a plan
+    row count once.
+    """
+    per_plan = (eligible_plans(cached_plans).filter(F.col("objtype") == "Adhoc")
+                .select(*K, "plan_handle", "database_id", "usecounts", "size_in_bytes",
+                        query_shape_udf("query_plan").alias("query"))
+                .groupBy(*K, "plan_handle")
+                .agg(*[F.max(c).alias(c) for c in ("database_id", "usecounts", "size_in_bytes", "query")]))
+    return per_plan.filter(F.col("query").isNotNull()).groupBy(*K, "database_id", "query").agg(
+        F.count("*").alias("plans"), F.count_if(F.col("usecounts") == 1).alias("single_use_plans"),
+        F.sum("usecounts").alias("executions"), F.sum("size_in_bytes").alias("bytes"))
+
+
 def plan_features(cached_plans: DataFrame, engine: str = "python", tasks: int | None = None) -> DataFrame:
     """One row per snapshot and plan with the eighteen flags, plans with none dropped."""
     per_plan = (plan_flags_per_row(cached_plans, engine, tasks).groupBy(*K, "plan_handle")

@@ -84,3 +84,21 @@ def config_drift(configurations: DataFrame) -> DataFrame:
             .filter((F.col("_n") > 1) & ~F.col("old_value").eqNullSafe(F.col("value")))
             .select("instance_id", "name", "snapshot_ts", "old_value",
                     F.col("value").alias("new_value")))
+
+
+def configuration_outliers(configurations: DataFrame) -> DataFrame:
+    """Settings that an instance, at its latest snapshot, runs with another value than most of the fleet.
+
+    The usual value is the one that more than half of the instances having the
+    setting run with; settings without one give no rows.
+    """
+    latest = configurations.groupBy("instance_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    running = (configurations.join(latest, K, "left_semi")
+               .groupBy(*K, setting_key("name").alias("name")).agg(F.max("value_in_use").alias("value_in_use"))
+               .filter(F.col("value_in_use").isNotNull()))
+    usual = (running.groupBy("name", "value_in_use").agg(F.count("*").alias("n"))
+             .groupBy("name").agg(F.max_by("value_in_use", "n").alias("usual_value"), F.sum("n").alias("instances"),
+                                  F.max("n").alias("instances_with_usual"))
+             .filter(2 * F.col("instances_with_usual") > F.col("instances")))
+    return (running.join(usual, "name").filter(F.col("value_in_use") != F.col("usual_value"))
+            .select(*K, "name", "value_in_use", "usual_value", "instances", "instances_with_usual"))

@@ -46,6 +46,16 @@ def write_rows(rows: DataFrame, out_dir: str, table: str, run_id: str) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_pages(pages: DataFrame, out_dir: str, run_id: str) -> None:
+    """Write the column `html` of each snapshot to an `.html` file in a folder of its own.
+
+    Pages must have no line breaks.  Spark's CSV writer is the one that can name
+    its files `.html`; with one column and no quotes it writes texts as they are.
+    """
+    (pages.write.partitionBy(*K).option("extension", "html").option("sep", "\u0001").option("quote", "")
+     .option("escapeQuotes", False).csv(os.path.join(out_dir, "pages", f"run_id={run_id}")))
+
+
 def finish_run(snapshots: DataFrame, out_dir: str, run_id: str) -> None:
     """Make the run's rows the current ones of these snapshots."""
     last = _log(snapshots.sparkSession, out_dir).agg(F.max("run_number")).first()[0] or 0
