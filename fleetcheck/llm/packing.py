@@ -17,7 +17,8 @@ from fleetcheck.llm.storage import keep
 from fleetcheck.llm.word_ids import word_encoder
 
 _PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
-_SALTS = 64
+#: Pieces of one length are numbered in parts of about so many.
+_PART_ROWS = 100_000
 #: More than the pieces that can have one length.
 _RANKS = 2**48
 
@@ -174,10 +175,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     by row; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    pieces = keep(cut_documents(docs, tokenizer, capacity, end_id).withColumn(
-        "salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(_SALTS)).cast("int")))
-    counts = pieces.groupBy("length", "salt").count()
-    histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    cut = keep(cut_documents(docs, tokenizer, capacity, end_id))
+    lengths_found = keep(cut.groupBy("length").agg(F.count("*").alias("n")))
+    histogram = {r.length: r.n for r in lengths_found.collect()}
+    parts = lengths_found.select("length", F.ceil(F.col("n") / _PART_ROWS).alias("parts"))
+    pieces = cut.join(F.broadcast(parts), "length").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), "parts"))
+    counts = pieces.groupBy("length", "part").count()
 
     # Pieces of one length are numbered from 0; a slot says where a run of these numbers goes.
     slots, first, used = [], 0, dict.fromkeys(histogram, 0)
@@ -199,11 +203,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
                 [*batch.columns[:-1], pa.array(rank + shifts[at]), pa.array(offsets[at])],
                 names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    earlier = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("length", "salt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    order = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "start", "ids_crc32")
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     ranked = pieces.withColumn("rank", F.row_number().over(order) - 1).join(
-        F.broadcast(offsets), ["length", "salt"]).select(*columns, (F.col("rank") + F.col("before")).alias("rank"))
+        F.broadcast(offsets), ["length", "part"]).select(*columns, (F.col("rank") + F.col("before")).alias("rank"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return ranked.mapInArrow(place, f"{_PIECES.format(id=kind)}, sequence_id long, offset long")

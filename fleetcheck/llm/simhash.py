@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -102,16 +102,15 @@ def _bucket_links(values: np.ndarray, left: np.ndarray, radius: int) -> list[tup
 def near_links(fingerprints: DataFrame, radius: int = 4, bucket_rows: int = 16_384) -> DataFrame:
     """Links (a, b) that connect all distinct values of `fingerprints(value)` at most `radius` bits apart.
 
-    Two such values agree in at least one of radius + 1 bit ranges, so values
-    meet in one bucket for each range. A bucket of over `bucket_rows` values is
-    dealt into parts, and every two parts meet in a task of their own.
+    Of radius + 2 bit ranges two such values agree in at least two, so values
+    meet in one bucket for each pair of ranges. A bucket of over `bucket_rows`
+    values is dealt into parts, and every two parts meet in a task of their own.
     """
-    edges = [round(64 * k / (radius + 1)) for k in range(radius + 2)]
-    ranges = F.array(*(
-        F.struct(F.lit(k).alias("range"),
-                 F.shiftrightunsigned(F.shiftleft("value", a), 64 - b + a).alias("bits"))
-        for k, (a, b) in enumerate(pairwise(edges))))
-    keyed = fingerprints.select("value", F.explode(ranges).alias("key"))
+    edges = [round(64 * k / (radius + 2)) for k in range(radius + 3)]
+    ranges = [F.shiftrightunsigned(F.shiftleft("value", a), 64 - b + a) for a, b in pairwise(edges)]
+    keys = F.array(*(F.struct(F.lit(n).alias("pair"), one.alias("one"), other.alias("other"))
+                     for n, (one, other) in enumerate(combinations(ranges, 2))))
+    keyed = fingerprints.select("value", F.explode(keys).alias("key"))
     sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / bucket_rows).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("value"), F.col("parts")).cast("int")
     dealt = keyed.join(sizes, "key").select("key", "value", part.alias("part"), "parts").select(
