@@ -24,9 +24,8 @@ _UNKNOWN = 1e-7
 _TEXTS_AT_ONCE = 500
 
 
-def vocabulary_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None,
-                      longest: int = 7) -> list[str]:
-    """The pieces of a public vocabulary with at most `longest` letters and nothing else, in lower case.
+def vocabulary_pieces(name: str = "piece_bpe_32k.model", folder: str | None = None) -> list[str]:
+    """The pieces of a public vocabulary that hold letters and nothing else, in lower case.
 
     A piece that starts a word begins with the vocabulary's mark for that.
     `folder` defaults to the variable TOKENIZER_DIR.
@@ -35,8 +34,7 @@ def vocabulary_pieces(name: str = "piece_bpe_32k.model", folder: str | None = No
 
     vocabulary = SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     pieces = (vocabulary.id_to_piece(i).lower() for i in range(vocabulary.get_piece_size()))
-    letters = {p: p.removeprefix(_WORD_START) for p in pieces}
-    return sorted(p for p, text in letters.items() if text.isalpha() and len(text) <= longest)
+    return sorted({p for p in pieces if p.removeprefix(_WORD_START).isalpha()})
 
 
 class PieceModel:
@@ -74,7 +72,9 @@ class PieceModel:
             for end in range(1, length + 2):
                 total = sums[-1] * _UNKNOWN
                 for start in range(max(0, end - self._longest), end):
-                    total += sums[start - end] * self._shares[[find(w[start:end], none) for w in marked]]
+                    rows = [find(w[start:end], none) for w in marked]
+                    if min(rows) < none:
+                        total += sums[start - end] * self._shares[rows]
                 sums = [*sums[-self._longest + 1:], total]
                 largest = total.max(axis=1, keepdims=True)
                 if largest.min() < _TINY:
