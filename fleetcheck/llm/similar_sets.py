@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pandas.util import hash_array
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,12 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
+    """Sort the values between every two offsets, in place."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+
+
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, offsets): the different hashed shingles of each text in ascending order, end to end.
 
@@ -41,7 +47,7 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     split = pc.split_pattern(plain, b" ")
     coded = split.flatten().dictionary_encode()
     full = ~pc.equal(coded.dictionary, b"").to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(full))
+    hashes = hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
     places = coded.indices.to_numpy()
     document = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
     used = full[places]
@@ -57,8 +63,7 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     rolled, document = np.zeros(len(whole), np.uint64), document[whole]
     for i in range(words):
         rolled = _mixed(rolled + hashes[whole + i])
-    order = np.lexsort((rolled, document))
-    rolled, document = rolled[order], document[order]
+    _sort_each(rolled, np.append(0, np.bincount(document, minlength=len(texts)).cumsum()))
     new = np.ones(len(rolled), bool)
     new[1:] = (rolled[1:] != rolled[:-1]) | (document[1:] != document[:-1])
     return rolled[new], np.append(0, np.bincount(document[new], minlength=len(texts)).cumsum())
@@ -231,21 +236,27 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n long, key binary, point binary, cell long, count long")
 
 
-def _rarest(docs: DataFrame, frequency: Broadcast, words: int, percent: int) -> DataFrame:
-    """Rows (token, key, n): each set's rarest shingles, so many that any similar set has one of them among its own rarest."""
+def _rarest(docs: DataFrame, rarity: Broadcast, words: int, percent: int) -> DataFrame:
+    """Rows (token, key, n): each set's rarest shingles, so many that any similar set has one of them among its own rarest.
+
+    `rarity` ranks the cells of hashed shingles. A token is a shingle's hash with
+    its cell replaced by the cell's rank, so tokens are in order of rarity.
+    """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
+        in_cell = np.uint64(64 - _CELL_BITS)
         for batch in _text_blocks(batches):
             hashes, offsets = shingle_sets(batch["text"].to_pylist(), words)
             keys, sizes = _set_keys(hashes, offsets), np.diff(offsets)
-            document = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((hashes, frequency.value[(hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64)], document))
-            rank = np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes)
+            cells = hashes >> in_cell
+            tokens = hashes ^ ((cells ^ rarity.value[cells.astype(np.int64)]) << in_cell)
+            _sort_each(tokens, offsets)
             fresh = np.array([key not in seen and not seen.add(key) for key in keys], bool)
             # A similar set holds at least `percent` % of this one, so one of the taken shingles.
-            taken = (rank <= (sizes - -(-percent * sizes // 100))[document]) & fresh[document]
-            document = document[taken]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[order][taken].view(np.int64)), pa.array(keys, pa.binary()).take(pa.array(document)),
+            taken = np.where(fresh & (sizes > 0), sizes + 1 - -(-percent * sizes // 100), 0)
+            document = np.repeat(np.arange(len(sizes)), taken)
+            place = np.arange(len(document)) - np.repeat(taken.cumsum() - taken, taken) + offsets[:-1][document]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[place].view(np.int64)), pa.array(keys, pa.binary()).take(pa.array(document)),
                                               pa.array(sizes[document])], names=["token", "key", "n"])
 
     return docs.select("text").mapInArrow(choose, "token long, key binary, n long")
@@ -288,9 +299,13 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90, bucket
     counts = np.zeros(1 << _CELL_BITS, np.int64)
     for row in signed.where("cell IS NOT NULL").groupBy("cell").agg(F.sum("count").alias("n")).toLocalIterator():
         counts[row.cell] = row.n
-    tokens = keep(_rarest(docs, docs.sparkSession.sparkContext.broadcast(counts), words, percent))
+    rarity = np.empty(len(counts), np.uint64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
+    tokens = keep(_rarest(docs, docs.sparkSession.sparkContext.broadcast(rarity), words, percent))
     close = (F.count("*") > 2) | (100 * F.min("n") >= percent * F.max("n"))
-    shared = tokens.groupBy("token").agg((close & (F.min("key") < F.max("key"))).alias("shared"), F.count("*").alias("rows"))
+    # Numbers in place of keys let Spark aggregate without sorting.
+    number = F.xxhash64("key")
+    shared = tokens.groupBy("token").agg((close & (F.min(number) < F.max(number))).alias("shared"), F.count("*").alias("rows"))
     members = keep(tokens.join(keep(shared.where("shared").select("token", "rows")), "token").select("token", "key", "rows").distinct())
     sets = keep(signed.join(members.select("key").distinct(), "key").select("key", "n", "point").dropDuplicates(["key"]))
     few = members.where(F.col("rows") <= _LEAF).select(F.col("token").alias("bucket"), "key").join(sets, "key")
