@@ -20,6 +20,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fleetcheck.sources import schemas
@@ -129,6 +130,11 @@ class Telemetry:
             self._frames[key] = raw if keep else drop_copies(raw, name)
         return self._frames[key]
 
+    def files(self, name: str) -> DataFrame:
+        """The files of table `name`, (file, modified), without reading them."""
+        listed = self.spark.read.format("binaryFile").load(_locate(self.spark, self.path, name, self.fmt))
+        return listed.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+
     def shared(self, key, build) -> DataFrame:
         """A derived frame, built once for this run; its rows aren't cached, so later runs read new files."""
         k = ("shared", key)
