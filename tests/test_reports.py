@@ -233,3 +233,26 @@ def test_an_export_without_a_declared_column_is_refused(spark, path, tmp_path):
     spark.read.parquet(f"{path}/db_files.parquet").drop("size").write.parquet(str(tmp_path / "db_files.parquet"))
     with pytest.raises(ValueError, match="size bigint"):
         read_table(spark, str(tmp_path), "db_files")
+
+
+def test_advice_and_report_document_follow_the_findings(spark, path, findings):
+    from fleetcheck.operators import profile, report, settings
+    t = load_tables(spark, path)
+    rows = {(r.instance_id, r.snapshot_ts, r.check_key): r for r in findings.collect()}
+    advice = report.remediation_advice(findings, settings.config_pivot(t.configurations)).collect()
+    assert len(advice) == len(rows)
+    for a in advice:
+        r = rows[a.instance_id, a.snapshot_ts, a.check_key]
+        assert a.effort == (3 if a.check_key in report.UPGRADES else r.recommendation_effort)
+        assert a.risk == max(r.recommendation_risk, 2 if a.check_key in report.INSTANCE_WIDE else 0)
+        assert a.needs_window == (r.requires_attention and a.check_key in report.MAINTENANCE_WINDOW)
+        assert r.requires_attention or not a.investigate_first
+    documents = report.report_document(findings, profile.instance_profile(t.instances)).collect()
+    assert len(documents) == t.instances.count()
+    for d in documents:
+        own = [r for r in rows.values() if (r.instance_id, r.snapshot_ts) == (d.instance_id, d.snapshot_ts)]
+        failed = sorted((r for r in own if r.requires_attention), key=lambda r: (
+            -r.current_state_impact, r.recommendation_effort, r.recommendation_risk, r.check_key))
+        passed = sorted((r for r in own if not r.requires_attention), key=lambda r: (-r.worst_case_impact, r.check_key))
+        assert [f.check_key for f in d.failed] == [r.check_key for r in failed]
+        assert d.passed == [r.check_key for r in passed]
