@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetcheck.llm.components import connected_components
-from fleetcheck.llm.storage import keep, settled
+from fleetcheck.llm.storage import keep, settled, spread
 
 _BANDS = 5
 _BAND_ROWS = 2
@@ -34,8 +34,12 @@ def _pieces(line: Column, length: int) -> Column:
 
 
 def _shingles(line: Column, length: int) -> Column:
-    """The different shingles of a line: `length` characters from every character on."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{length}}}))."), 1))
+    """The 64-bit hashes of a line's shingles, repeats included: `length` characters from every character on."""
+    def in_piece(piece: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(piece) - (length - 1))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(piece, at, F.lit(length))))
+
+    return F.flatten(F.transform(_pieces(line, length), in_piece))
 
 
 def _hashes(lines: DataFrame, length: int) -> DataFrame:
@@ -72,7 +76,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int
     of_a, of_b = (texts.select(F.col("line_key").alias(c), F.col("line").alias(f"of_{c}"), F.col("n").alias(f"n_{c}"))
                   for c in ("a", "b"))
     # Sets whose sizes differ by more than this can't be similar enough.
-    near = keep(pairs.join(of_a, "a")).join(of_b, "b").where(
+    near = keep(spread(pairs, "a", "b").join(of_a, "a")).join(of_b, "b").where(
         F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
     shared = F.size(F.array_intersect(_shingles(F.col("of_a"), shingle), _shingles(F.col("of_b"), shingle)))
     # A filter on the sets would compute them again, so they are counted and written first.
@@ -115,8 +119,8 @@ def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, leas
     # Joins with a written table can be split where one key has very many rows.
     buckets = keep(banded.join(shared, "band"))
     copies = keep(lines.select("line_key", "line").join(keep(buckets.select("line_key").distinct()), "line_key", "left_semi"))
-    texts = keep(copies.groupBy("line_key").agg(_plain(F.first("line")).alias("line")).select(
-        "line_key", "line", F.size(_shingles(F.col("line"), shingle)).alias("n")))
+    texts = keep(spread(copies, "line_key").groupBy("line_key").agg(_plain(F.first("line")).alias("line")).select(
+        "line_key", "line", F.size(F.array_distinct(_shingles(F.col("line"), shingle))).alias("n")))
 
     few = buckets.where(F.col("rows") <= _FEW)
     of_a, of_b = (few.select("band", F.col("line_key").alias(side)) for side in "ab")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcheck.llm.components import connected_components
-from fleetcheck.llm.storage import keep, settled
+from fleetcheck.llm.storage import keep, settled, spread
 
 _TEXT_BYTES = 16_000_000
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
@@ -182,7 +182,7 @@ def _pairs(buckets: DataFrame, percent: int, crowded: bool, every: bool = True)
             for pairs in (in_trees if crowded else in_leaves)(points, rows):
                 yield pa.RecordBatch.from_arrays([rows["key"].take(pa.array(side)) for side in pairs], names=["a", "b"])
 
-    found = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a binary, b binary")
+    found = spread(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(search, "a binary, b binary")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -210,7 +210,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     of_a, of_b = (sets.select(F.col("key").alias(side), F.col("hashes").alias(f"of_{side}")) for side in "ab")
-    return keep(pairs.join(of_a, "a")).join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
+    return keep(spread(pairs, "a", "b").join(of_a, "a")).join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:

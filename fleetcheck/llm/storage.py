@@ -58,6 +58,14 @@ def keep(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by `keys` over all shuffle partitions.
+
+    Spark joins partitions of few bytes, which may yet hold much work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def settled(function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """The function with its result kept, and all tables deleted that were kept on the way."""
     @wraps(function)
