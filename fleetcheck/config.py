@@ -19,3 +19,6 @@ class AuditConfig:
     # Deal plan texts over so many tasks before they are parsed; for exports
     # that hold all plans in one row group.  Plan texts aren't moved by default.
     plan_tasks: int | None = None
+    # A folder that keeps parsed plans between runs, so that each run parses
+    # only the plans of new export files.
+    parsed_plans: str | None = None

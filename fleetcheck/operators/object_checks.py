@@ -83,8 +83,10 @@ def unindexed_foreign_keys(database_catalog: DataFrame, foreign_keys: DataFrame,
            .select(*DB, F.col("object_id").alias("fk_id"), F.col("name").alias("fk_name"),
                    F.col("parent_object_id").alias("table_id"),
                    F.col("referenced_object_id").alias("ref_id"), "parent_column_ids", "database"))
-    idx = (index_partitions.filter(F.col("index_id") > 0)
-           .groupBy(*DB, F.col("object_id").alias("table_id"), "index_id")
+    # Only tables with a foreign key need their indexes' column lists.
+    idx = (index_partitions.filter(F.col("index_id") > 0).withColumnRenamed("object_id", "table_id")
+           .join(fks.select(*DB, "table_id"), DB + ["table_id"], "left_semi")
+           .groupBy(*DB, "table_id", "index_id")
            .agg(F.max("key_column_ids").alias("key_column_ids")))
     fk_lists = _name_lists(fks, "parent_column_ids", DB + ["fk_id"], table_columns, "table_id")
     fks = fks.join(fk_lists, DB + ["fk_id"], "left")

@@ -9,6 +9,8 @@ owning much of the cache never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,25 +22,26 @@ from fleetcheck.functions.showplan import (ELIGIBLE_CACHE_TYPES, ELIGIBLE_OBJECT
 PLAN_CHECKS = list(PLAN_PATTERNS)
 
 
-def eligible_plans(cached_plans: DataFrame) -> DataFrame:
-    """Plans the audit reads: compiled plans of ad hoc, prepared and procedure batches."""
+def eligible_plans(cached_plans: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Plans the audit reads: compiled plans of ad hoc, prepared and procedure batches; with `more` columns."""
     return (cached_plans
             .filter(F.col("query_plan").isNotNull()
                     & F.col("cacheobjtype").isin(ELIGIBLE_CACHE_TYPES)
                     & F.col("objtype").isin(ELIGIBLE_OBJECT_TYPES))
-            .select(*K, "plan_handle", "usecounts", "query_plan", "objtype", "database_id", "size_in_bytes"))
+            .select(*K, "plan_handle", "usecounts", "query_plan", "objtype", "database_id", "size_in_bytes",
+                    *more))
 
 
-def parsed_plans(cached_plans: DataFrame, tasks: int | None = None) -> DataFrame:
+def parsed_plans(cached_plans: DataFrame, tasks: int | None = None, more: Sequence[str] = ()) -> DataFrame:
     """Per eligible plan row: `user_object`, the eighteen flags and the missing indexes (JSON), from one parse.
 
     `tasks` deals the plan texts over so many tasks first, which helps with an
-    export whose plans all lie in one row group of one file.
+    export whose plans all lie in one row group of one file.  `more` columns are kept.
     """
-    plans = eligible_plans(cached_plans)
+    plans = eligible_plans(cached_plans, more)
     packed = (plans.repartition(tasks) if tasks else plans).select(
-        *K, "plan_handle", "usecounts", read_plan_udf(F.col("query_plan")).alias("_p"))
-    return packed.select(*K, "plan_handle", "usecounts", F.col("_p.indexes").alias("indexes"), *[
+        *K, "plan_handle", "usecounts", *more, read_plan_udf(F.col("query_plan")).alias("_p"))
+    return packed.select(*K, "plan_handle", "usecounts", *more, F.col("_p.indexes").alias("indexes"), *[
         (F.substring("_p.flags", i + 1, 1) == "1").alias(name) for i, name in enumerate(FLAG_ORDER)])
 
 
@@ -110,7 +113,12 @@ def adhoc_query_families(cached_plans: DataFrame) -> DataFrame:
 
 def plan_features(cached_plans: DataFrame, engine: str = "python", tasks: int | None = None) -> DataFrame:
     """One row per snapshot and plan with the eighteen flags, plans with none dropped."""
-    per_plan = (plan_flags_per_row(cached_plans, engine, tasks).groupBy(*K, "plan_handle")
+    return flagged_plans(plan_flags_per_row(cached_plans, engine, tasks))
+
+
+def flagged_plans(parsed: DataFrame) -> DataFrame:
+    """The plans with at least one flag, from the flags of each plan row."""
+    per_plan = (parsed.groupBy(*K, "plan_handle")
                 .agg(*[F.max(c).alias(c) for c in ["user_object"] + PLAN_CHECKS]))
     return (per_plan.filter(F.col("user_object") & F.greatest(*[F.col(c) for c in PLAN_CHECKS]))
             .drop("user_object"))
@@ -118,7 +126,12 @@ def plan_features(cached_plans: DataFrame, engine: str = "python", tasks: int |
 
 def plan_counts(cached_plans: DataFrame, engine: str = "python", tasks: int | None = None) -> DataFrame:
     """Per snapshot with at least one flagged plan: plans per check."""
-    return (plan_features(cached_plans, engine, tasks).groupBy(*K)
+    return count_flags(plan_features(cached_plans, engine, tasks))
+
+
+def count_flags(flagged: DataFrame) -> DataFrame:
+    """Plans per check in each snapshot, from `flagged_plans`."""
+    return (flagged.groupBy(*K)
             .agg(*[F.count_if(F.col(c)).alias(c) for c in PLAN_CHECKS]))
 
 

@@ -24,6 +24,7 @@ from fleetcheck.operators.settings import pivot_settings
 from fleetcheck.operators.grading import (Grade, Rule, banded_effort, check_errors, flat,
                                           fold_rows, grade_findings, plan_bands,
                                           violation_rows)
+from fleetcheck.plans.parsed_plans import parsed_plans
 
 
 def _maxdop_grade(n, m):
@@ -104,7 +105,13 @@ def _plan_violations(check: str):
 
 def shared_plan_counts(t, cfg: AuditConfig) -> DataFrame:
     """Per-snapshot plan counts (one row per snapshot), one frame for all plan checks."""
-    return t.shared("plan_counts", lambda: pc.plan_counts(t.cached_plans, tasks=cfg.plan_tasks))
+    def build() -> DataFrame:
+        if not cfg.parsed_plans:
+            return pc.plan_counts(t.cached_plans, tasks=cfg.plan_tasks)
+        parsed = parsed_plans(t, cfg.parsed_plans, cfg.plan_tasks)
+        return pc.count_flags(pc.flagged_plans(parsed.join(t.instances.select(*K), K, "left_semi")))
+
+    return t.shared("plan_counts", build)
 
 
 def _r(key, cid, title, team, sources, fn, grade, **kw):

@@ -63,26 +63,27 @@ def finish_run(snapshots: DataFrame, out_dir: str, run_id: str) -> None:
      .distinct().write.mode("append").parquet(os.path.join(out_dir, "run_log")))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The written table at `path`; without that folder it is empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
 def _log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, os.path.join(out_dir, "run_log"), _LOG)
+    return read_written(spark, os.path.join(out_dir, "run_log"), _LOG)
 
 
 def current_rows(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """The current rows of `table`; a table without any rows is empty."""
     latest = (_log(spark, out_dir).groupBy(*K).agg(F.max(F.struct("run_number", "run_id")).alias("last"))
               .select(*K, "last.run_id"))
-    rows = _read(spark, os.path.join(out_dir, table), f"{schema}, run_id string")
+    rows = read_written(spark, os.path.join(out_dir, table), f"{schema}, run_id string")
     return rows.join(latest, K + ["run_id"], "left_semi").select(*StructType.fromDDL(schema).names)
 
 
 def finished_rows(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """The rows of `table` from every run that was finished, replaced ones included."""
     finished = _log(spark, out_dir).select("run_id").distinct()
-    rows = _read(spark, os.path.join(out_dir, table), f"{schema}, run_id string")
+    rows = read_written(spark, os.path.join(out_dir, table), f"{schema}, run_id string")
     return rows.join(finished, "run_id", "left_semi").select(*StructType.fromDDL(schema).names)
