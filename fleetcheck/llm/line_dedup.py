@@ -119,8 +119,9 @@ def line_links(docs: DataFrame, similarity: float = 0.8, shingle: int = 12, leas
     # Joins with a written table can be split where one key has very many rows.
     buckets = keep(banded.join(shared, "band"))
     copies = keep(lines.select("line_key", "line").join(keep(buckets.select("line_key").distinct()), "line_key", "left_semi"))
-    # Copies are grouped before they are dealt, so a very common line is one row.
-    different = copies.groupBy("line_key").agg(_plain(F.first("line")).alias("line"))
+    # Copies are grouped before they are dealt, so a very common line is one row. Without
+    # the written table, Spark would leave out the second exchange by the same key.
+    different = keep(copies.groupBy("line_key").agg(_plain(F.first("line")).alias("line")))
     texts = keep(spread(different, "line_key").select(
         "line_key", "line", F.size(F.array_distinct(_shingles(F.col("line"), shingle))).alias("n")))
 
