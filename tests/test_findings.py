@@ -17,6 +17,7 @@ from fleetcheck.operators import object_checks, plan_cache, report, tempdb_check
 from fleetcheck.operators.grading import evidence_truncation
 from fleetcheck.plans import results
 from fleetcheck.plans.audit import run_checks, select_rules
+from fleetcheck.sources import schemas
 from fleetcheck.sources.tables import load_tables, read_table
 from rows import SNAP, config_rows, database, frame, instance
 
@@ -135,3 +136,11 @@ def test_one_file_without_a_column_fails_the_read(spark, data_dir, tmp_path):
     files.drop("size").write.mode("append").parquet(f"{tmp_path}/db_files")
     with pytest.raises(ValueError, match="size"):
         read_table(spark, str(tmp_path), "db_files")
+
+
+def test_evidence_documents_of_a_whole_export(spark, tmp_path):
+    rows = {"instances": [instance()], "database_catalog": [database(5, "shop", is_auto_close_on=True)]}
+    for name in schemas.DDL:
+        frame(spark, name, rows.get(name, [])).write.parquet(str(tmp_path / name))
+    found = {r.check_key: json.loads(r.evidence) for r in jobs.nest_evidence(spark, str(tmp_path)).collect()}
+    assert len(found["auto_close_on"]) == 1 and "auto_shrink_on" not in found
