@@ -123,6 +123,18 @@ def test_near_copies_in_crowded_buckets_go(spark):
     assert kept_lines(spark, lines + [line[:-1] + "x" for line in lines]) == set(range(240))
 
 
+def test_all_links_in_crowded_buckets_are_found(spark):
+    rng = random.Random(3)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghij", k=n))
+
+    # All lines share 300 of their 340 shingles, which is too few for a link; those of a pair share three more.
+    passage = letters(311)
+    lines = [passage + head + letters(37) for head in (chr(0x4E00 + i) + "xy" for i in range(60)) for _ in range(2)]
+    assert kept_lines(spark, lines) == set(range(0, 120, 2))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(0, 0.1, 8)]) for i in range(300)]
