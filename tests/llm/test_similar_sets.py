@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from fleetcheck.llm import similar_sets
@@ -50,3 +51,10 @@ def test_no_documents_and_no_links(spark):
     table = spark.createDataFrame([(1, "one two three four"), (2, None)], "doc_id long, text string")
     assert sorted(map(tuple, similar_sets.similar_documents(table).collect())) == [(1, 2, 1), (2, 0, 2)]
     assert similar_sets.similar_documents(table.limit(0)).count() == 0
+
+
+def test_long_batches_are_cut_into_small_blocks():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 1000] * 900 + [None]})
+    blocks = list(similar_sets._text_blocks(iter([batch])))
+    assert [text for block in blocks for text in block["text"].to_pylist()] == batch["text"].to_pylist()
+    assert max(map(len, blocks)) * 11_000 <= 4_100_000
