@@ -135,6 +135,20 @@ def test_all_links_in_crowded_buckets_are_found(spark):
     assert kept_lines(spark, lines) == set(range(0, 120, 2))
 
 
+def test_unlike_lines_of_the_same_passages_are_not_compared(spark):
+    rng = random.Random(5)
+    passages = [sentence(rng, 8) for _ in range(12)]
+    lines = [" ".join(rng.sample(passages, 5)) for _ in range(150)]
+    texts = spark.createDataFrame(list(enumerate([*lines, lines[0] + "x"])), "line_key long, line string")
+    rarest = line_dedup._rarest_shingles(texts, 12, 0.8)
+    met = line_dedup._between_groups(rarest, spark.createDataFrame([], "a long, b long"), 0.8).distinct()
+    found = {tuple(pair) for pair in met.collect()}
+    assert (0, 150) in found
+    # Lines with the same passages in another order are alike; those with four of five are not.
+    unlike = [(a, b) for a, b in found if b < 150 and len({p for p in passages if p in lines[a] and p in lines[b]}) < 4]
+    assert not unlike
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(0, 0.1, 8)]) for i in range(300)]
