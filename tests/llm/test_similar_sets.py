@@ -58,3 +58,17 @@ def test_long_batches_are_cut_into_small_blocks():
     blocks = list(similar_sets._text_blocks(iter([batch])))
     assert [text for block in blocks for text in block["text"].to_pylist()] == batch["text"].to_pylist()
     assert max(map(len, blocks)) * 11_000 <= 4_100_000
+
+
+def test_long_unlike_texts_are_told_apart_in_a_crowded_bucket(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)]
+    texts = [rng.choices(words, k=8500) for _ in range(40)]
+    texts.append([*texts[0][:4000], "changed", *texts[0][4001:]])
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = similar_sets._signed(table, 3).where("cell IS NULL").localCheckpoint()
+    bucket = sets.selectExpr("*", "1L AS bucket", "true AS left", "key AS component")
+    ids = {r.key: r.doc_id for r in sets.select("key", "doc_id").collect()}
+    for every in (True, False):
+        found = similar_sets._pairs(bucket, 90, crowded=True, every=every).collect()
+        assert [{ids[r.a], ids[r.b]} for r in found] == [{0, 40}]
